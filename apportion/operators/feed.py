@@ -4,10 +4,11 @@ A report can be resubmitted under the same ``report_id`` with a revised
 value; only the latest version (by ``reported_at``) counts, and exact
 repeated rows count once. Rows sharing ``(report_id, reported_at)`` are
 copies, so "latest version" is one aggregate per ``report_id``:
-``max(struct(reported_at, ...))``. That is a hash aggregate with a
-map-side partial step and a single shuffle on ``report_id``, a key that
-never concentrates (a report has a handful of versions), even when one
-district carries a large share of the rows.
+``max(struct(reported_at, ...))``. That is an aggregate with a map-side
+partial step (it drops repeated copies before the shuffle) and a single
+shuffle on ``report_id``, a key that never concentrates (a report has a
+handful of versions), even when one district carries a large share of the
+rows.
 
 Frames here use the lower-cased feed columns:
 ``report_id, district, site, attribute, value, reported_at, comment``.
@@ -58,6 +59,11 @@ def district_results(current: DataFrame) -> DataFrame:
     )
 
 
+def phase_results(current: DataFrame) -> DataFrame:
+    """Current result value per (district, attribute), nulls skipped (0 if all null)."""
+    return current.groupBy("district", "attribute").agg(sum0("value").alias("value"))
+
+
 def results_as_of(reports: DataFrame, cutoff) -> DataFrame:
     """Results per (district, attribute) as known at ``cutoff`` (reports after it do not exist yet).
 

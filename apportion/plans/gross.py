@@ -101,7 +101,7 @@ def target_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts that fall out of the period-1 allocation, with the first reason."""
     x = PlanningInputs(spark, data_dir)
-    return audit.dropped_units(x.unit_need, x.district_results, x.previous, x.parents)
+    return audit.dropped_units(x.unit_need, x.phase_results, x.previous, x.parents)
 
 
 def allocation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,14 +219,14 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
         else:
             if p1_written is None:
                 p1_written = spark.read.parquet(paths["district_targets"]).filter(F.col("period") == 1).drop("period")
-            units2 = allocate.hold_saturated(x.unit_need, x.district_results, allocate.as_previous(p1_written))
+            units2 = allocate.hold_saturated(x.unit_need, x.phase_results, allocate.as_previous(p1_written))
             targets = allocate.allocate_by_gap(units2, x.parents, f"target{period}")
         write_partitioned(targets.withColumn("period", F.lit(period)), paths["district_targets"], "period")
         targets = spark.read.parquet(paths["district_targets"]).filter(F.col("period") == period).drop("period")
         if period == 1:
             p1_written = targets
         fixed = split.split_fixed_shares(targets, x.shares)
-        observed = split.split_observed_shares(fixed, x.district_results)
+        observed = split.split_observed_shares(fixed, x.phase_results)
         strata = split.split_parent_profile(targets, x.profile)
         tree = split.allocate_tree(targets, x.branch_shares, x.phase_weights, strata)
         new = strata.select(

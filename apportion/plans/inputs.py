@@ -83,14 +83,23 @@ class PlanningInputs:
 
     @cached_property
     def district_results(self) -> DataFrame:
-        """Current results per (district, attribute)."""
+        """Current results per (district, attribute) with report and site counts."""
         return feed.district_results(self.current_reports)
 
+    @cached_property
+    def phase_results(self) -> DataFrame:
+        """Current result value per (district, attribute): what the allocations use.
+
+        Same rows and values as ``district_results`` without the distinct
+        site count, so the planning jobs skip that extra aggregation.
+        """
+        return feed.phase_results(self.current_reports)
+
     # Model 1 ------------------------------------------------------------
     @cached_property
     def units(self) -> DataFrame:
         """Units with status held or open (period-1 previous targets)."""
-        return allocate.hold_saturated(self.unit_need, self.district_results, self.previous)
+        return allocate.hold_saturated(self.unit_need, self.phase_results, self.previous)
 
     def unit_targets(self, period: int = 1) -> DataFrame:
         """Gross district targets of ``period`` (1 or 2); period 2 chains on period 1."""
@@ -100,7 +109,7 @@ class PlanningInputs:
         if period != 2:
             raise ValueError(f"period must be 1 or 2, not {period}")
         units2 = allocate.hold_saturated(
-            self.unit_need, self.district_results, allocate.as_previous(p1)
+            self.unit_need, self.phase_results, allocate.as_previous(p1)
         )
         return allocate.allocate_by_gap(units2, self.parents, "target2")
 
@@ -108,14 +117,14 @@ class PlanningInputs:
         return split.split_fixed_shares(self.unit_targets(period), self.shares)
 
     def observed_split(self, period: int = 1) -> DataFrame:
-        return split.split_observed_shares(self.fixed_split(period), self.district_results)
+        return split.split_observed_shares(self.fixed_split(period), self.phase_results)
 
     def strata_split(self, period: int = 1) -> DataFrame:
         return split.split_parent_profile(self.unit_targets(period), self.profile)
 
     @cached_property
     def phase_weights(self) -> DataFrame:
-        return split.branch_weights(self.district_results)
+        return split.branch_weights(self.phase_results)
 
     def tree(self, period: int = 1) -> DataFrame:
         return split.allocate_tree(

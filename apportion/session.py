@@ -31,15 +31,21 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared working folder for written tables and checkpoints.
+
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory). Where neither is set, a ``_apportion`` folder under the
+    session's warehouse directory (the cluster's shared table location) is
+    used and registered as the checkpoint directory.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return root.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_apportion"
+    root = root.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return root
 
 
 def fresh_output_dir(spark: SparkSession, label: str) -> str:
