@@ -6,9 +6,10 @@ alias table (``field, alias, canonical``): a value equal to an alias of the
 field becomes its canonical spelling, everything else passes through. The
 match is exact, so case, spacing and accents matter.
 
-The alias table is a dimension-sized lookup; it is joined with a plain
-left join and adaptive execution broadcasts it only when its measured size
-is below the broadcast threshold (otherwise the join shuffles).
+The alias table is a dimension-sized lookup with one row per (field,
+alias); it is joined with a plain left join, which the planner broadcasts
+only when the table's measured size is below the broadcast threshold
+(otherwise the join shuffles).
 """
 
 from __future__ import annotations
@@ -32,13 +33,14 @@ def lowercase_headers(df: DataFrame) -> DataFrame:
 
 
 def alias_lookup(aliases: DataFrame, field: str) -> DataFrame:
-    """``alias -> canonical`` rows of one field, one row per alias."""
+    """``alias -> canonical`` rows of one field.
+
+    The alias table holds one row per (field, alias), so the lookup is a
+    plain filter of it: no aggregation, and the join that uses it never
+    multiplies rows.
+    """
     a = lowercase_headers(aliases)
-    return (
-        a.filter(F.col("field") == F.lit(field))
-        .groupBy("alias")
-        .agg(F.min("canonical").alias("canonical"))
-    )
+    return a.filter(F.col("field") == F.lit(field)).select("alias", "canonical")
 
 
 def recode(df: DataFrame, column: str, aliases: DataFrame, field: str) -> DataFrame:

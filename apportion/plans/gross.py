@@ -206,7 +206,7 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
     ``parent_totals``. Period 1's targets are written first and read back
     for period 2, which cuts the lineage between the periods.
     """
-    x = PlanningInputs(spark, data_dir)
+    x = PlanningInputs(spark, data_dir).materialize("phase_results", "unit_need", "profile")
     out = out_dir.rstrip("/")
     paths = {n: f"{out}/{n}" for n in ("district_targets", "partner", "phase", "agesex", "tree", "growth", "parent_totals")}
     baseline = x.cell_baseline.select(

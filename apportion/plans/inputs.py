@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.operators import allocate, feed, increment, prepare, split
+from apportion.session import checkpoint_root
 from apportion.sources.tables import read_table
 
 
@@ -91,9 +92,25 @@ class PlanningInputs:
         """Current result value per (district, attribute): what the allocations use.
 
         Same rows and values as ``district_results`` without the distinct
-        site count, so the planning jobs skip that extra aggregation.
+        site count, so the planning jobs skip that extra aggregation, and
+        the de-duplication shuffle carries only the columns it needs.
         """
-        return feed.phase_results(self.current_reports)
+        return feed.phase_results(feed.current_reports(self.reports, ("district", "attribute", "value")))
+
+    def materialize(self, *names: str) -> PlanningInputs:
+        """Compute the named prepared frames once and cut their lineage.
+
+        Each frame is written with a reliable checkpoint under the session's
+        checkpoint directory (a shared folder), and later uses read it back
+        instead of recomputing it; a lost executor costs a re-read, not a
+        rerun of the preparation. Jobs that use a frame many times (the feed
+        roll-up feeds the unit table, the phase split and the tree of every
+        period) call this first.
+        """
+        checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
 
     # Model 1 ------------------------------------------------------------
     @cached_property

@@ -88,9 +88,7 @@ def _spellings(x: PlanningInputs) -> DataFrame:
 def _recoded(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
     """Distinct (field, spelling) with its canonical name."""
     d = spellings.select("field", "spelling").distinct()
-    lookup = prepare.lowercase_headers(aliases).groupBy("field", "alias").agg(
-        F.min("canonical").alias("canonical")
-    )
+    lookup = prepare.lowercase_headers(aliases).select("field", "alias", "canonical")
     j = d.join(lookup, (d["field"] == lookup["field"]) & (d["spelling"] == lookup["alias"]), "left")
     return j.select(d["field"], d["spelling"], F.coalesce(lookup["canonical"], d["spelling"]).alias("canonical"))
 
