@@ -93,3 +93,6 @@ SELECT r.report_id, r.District AS district, r.Site AS site, r.Attribute AS attri
        r.Reported_At AT TIME ZONE 'UTC' AS reported_at, r.Comment AS comment, m.version_count
 FROM rep r JOIN m ON m.report_id = r.report_id AND m.ts = r.Reported_At
 """
+
+# The streaming job ends, after any batching and restarts, with exactly the batch job's rows.
+RESULT_REPORTS_STREAM_SQL = RESULT_REPORTS_INGEST_SQL

@@ -2,147 +2,58 @@
 
 The feed arrives as files of report rows. A report may be resubmitted
 under the same ``report_id`` with a later ``Reported_At`` (the later one
-counts), and files may repeat rows. The job keeps two pieces of state:
-
-1. **Latest version per report**, in Spark's checkpointed state store:
-   ``groupBy(report_id).applyInPandasWithState``. Each key holds one row
-   (the version that counts), so state per key is bounded and a district
-   that carries a large share of the feed spreads over many keys. For every
-   report whose counted version changes in a batch the operator emits a
-   retraction of the old version (``sign = -1``) and the new version
-   (``sign = +1``); repeats and older versions emit nothing.
-
-2. **A ledger** of counted reports at (district, attribute, site,
-   reported_at) grain with signed counts and value sums, folded per batch
-   in ``foreachBatch``. The results table is the ledger grouped by
-   (district, attribute); every aggregate it needs (sum, count, distinct
-   sites, latest time) is exact because rows whose count falls to zero
-   leave the ledger.
-
-Restarts: progress (file offsets) and the per-report state are in the
-query's checkpoint. Batch ``k`` writes ``ledger/batch_id=k`` from the
-latest earlier ledger and then ``results/batch_id=k``; a batch that is
-replayed after a failure sees the same input and the same state version
-and overwrites its own folders with the same rows, so nothing is lost or
-counted twice. Readers take the newest batch whose results were committed.
+counts), and files may repeat rows.
+
+The job is one Structured Streaming query:
+
+1. **Latest version per report** is a streaming aggregation,
+   ``groupBy(report_id).agg(max(struct(reported_at, ...)))``. Spark keeps
+   it in the query's state store (one small row per report, partitioned by
+   ``report_id``, so a district holding a large share of the feed spreads
+   over every partition) and checkpoints it with the source offsets at
+   every batch. Repeats and older versions arriving late do not change the
+   maximum; a newer version replaces the older one whatever batch it comes
+   in.
+2. **The results table** is refreshed by ``foreachBatch`` from the
+   aggregation's complete output after each batch: current results per
+   (district, attribute), aggregated partially on every partition before a
+   shuffle on the (small) result key, and written as
+   ``results/batch_id=<k>``.
+
+Restarts: progress and state are in the checkpoint. A batch that is
+replayed after a failure sees the same input and the same state version,
+so it rewrites its own results folder with the same rows: nothing is lost
+or counted twice. Readers take the newest batch whose write committed.
+
+For large feeds, use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+local disk instead of executor memory; it must be chosen before the first
+run of a checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from apportion.functions import sum0
+
+from apportion.operators import feed
 from apportion.sources.tables import TABLE_SCHEMAS
 
-VERSION_SCHEMA = StructType([
-    StructField("ts", LongType()),
-    StructField("district", StringType()),
-    StructField("site", StringType()),
-    StructField("attribute", StringType()),
-    StructField("value", DoubleType()),
-])
-
-CHANGE_SCHEMA = StructType([
-    StructField("sign", IntegerType()),
-    StructField("ts", LongType()),
-    StructField("district", StringType()),
-    StructField("site", StringType()),
-    StructField("attribute", StringType()),
-    StructField("value", DoubleType()),
-])
-
-LEDGER_KEYS = ("district", "attribute", "site", "ts")
 RESULT_COLUMNS = ("district", "attribute", "value", "n_reports", "n_sites", "last_reported_at")
+VERSION_COLUMNS = ("reported_at", "district", "site", "attribute", "value")
 
 
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def _version_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of one report; emit retraction and new version when it changes."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    # The latest arrival counts; ties are copies, the sort only makes the pick stable.
-    rows = rows.sort_values(["ts", "district", "site", "attribute", "value"], na_position="first")
-    top = rows.iloc[-1]
-    new = (
-        int(top["ts"]),
-        _none_if_nan(top["district"]),
-        _none_if_nan(top["site"]),
-        _none_if_nan(top["attribute"]),
-        _none_if_nan(float(top["value"]) if top["value"] is not None else None),
-    )
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= new[0]:
-        return
-    out = [(1, *new)]
-    if old is not None:
-        out.append((-1, *old))
-    state.update(new)
-    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def version_changes(reports: DataFrame) -> DataFrame:
-    """Streaming changes of counted report versions (``sign`` +1 / -1), from raw feed rows."""
-    r = reports.select(
-        F.col("report_id"),
-        F.unix_micros(F.col("Reported_At")).alias("ts"),
-        F.col("District").alias("district"),
-        F.col("Site").alias("site"),
-        F.col("Attribute").alias("attribute"),
-        F.col("Value").alias("value"),
-    )
-    return r.groupBy("report_id").applyInPandasWithState(
-        _version_changes,
-        outputStructType=CHANGE_SCHEMA,
-        stateStructType=VERSION_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def latest_versions(reports: DataFrame) -> DataFrame:
+    """Latest version per report as an aggregation (works on streams and batches alike)."""
+    r = feed.feed(reports)
+    return r.groupBy("report_id").agg(F.max(F.struct(*VERSION_COLUMNS)).alias("v"))
 
 
-def fold_changes(ledger: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Apply signed version changes to the ledger; rows whose count reaches zero leave it."""
-    has_value = F.col("value").isNotNull()
-    delta = changes.groupBy(*LEDGER_KEYS).agg(
-        F.sum("sign").cast("bigint").alias("n"),
-        sum0(F.when(has_value, F.col("sign") * F.col("value"))).alias("value_sum"),
-        F.sum(F.when(has_value, F.col("sign")).otherwise(0)).cast("bigint").alias("value_n"),
-    )
-    merged = delta if ledger is None else ledger.select(*LEDGER_KEYS, "n", "value_sum", "value_n").unionByName(delta)
-    folded = merged.groupBy(*LEDGER_KEYS).agg(
-        F.sum("n").alias("n"), F.sum("value_sum").alias("value_sum"), F.sum("value_n").alias("value_n")
-    )
-    return folded.filter(F.col("n") != 0).withColumn(
-        "value_sum", F.when(F.col("value_n") == 0, F.lit(0.0)).otherwise(F.col("value_sum"))
-    )
-
-
-def ledger_results(ledger: DataFrame) -> DataFrame:
-    """Current results per (district, attribute) from the ledger."""
-    return ledger.groupBy("district", "attribute").agg(
-        sum0(F.when(F.col("value_n") > 0, F.col("value_sum"))).alias("value"),
-        F.sum("n").cast("bigint").alias("n_reports"),
-        F.countDistinct("site").alias("n_sites"),
-        F.timestamp_micros(F.max("ts")).alias("last_reported_at"),
-    ).select(*RESULT_COLUMNS)
+def results_from_versions(latest: DataFrame) -> DataFrame:
+    """Current results per (district, attribute) from the latest version of every report."""
+    current = latest.select("report_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS])
+    return feed.district_results(current).select(*RESULT_COLUMNS)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -156,34 +67,25 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     ids = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if fs.exists(path_cls(st.getPath(), "_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
 class ResultsSink:
-    """``foreachBatch`` target that folds each batch's changes into ledger and results tables."""
+    """``foreachBatch`` target: rewrite the results table from the latest report versions."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
+    def __init__(self, out_dir: str):
         self.out = out_dir.rstrip("/")
 
-    def _ledger_before(self, batch_id: int) -> DataFrame | None:
-        done = [k for k in committed_batches(self.spark, f"{self.out}/ledger") if k < batch_id]
-        if not done:
-            return None
-        return self.spark.read.parquet(f"{self.out}/ledger/batch_id={done[-1]}")
-
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        ledger = fold_changes(self._ledger_before(batch_id), changes)
-        ledger_path = f"{self.out}/ledger/batch_id={batch_id}"
-        ledger.write.mode("overwrite").parquet(ledger_path)
-        written = self.spark.read.parquet(ledger_path)
-        ledger_results(written).write.mode("overwrite").parquet(f"{self.out}/results/batch_id={batch_id}")
+    def __call__(self, latest: DataFrame, batch_id: int) -> None:
+        results = results_from_versions(latest)
+        results.write.mode("overwrite").parquet(f"{self.out}/results/batch_id={batch_id}")
 
 
 def start_results_stream(
@@ -207,10 +109,10 @@ def start_results_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        version_changes(reader.parquet(source))
-        .writeStream.outputMode("update")
+        latest_versions(reader.parquet(source))
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(ResultsSink(spark, out_dir))
+        .foreachBatch(ResultsSink(out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -218,7 +120,8 @@ def start_results_stream(
 
 def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest committed results table of a results stream."""
-    done = committed_batches(spark, f"{out_dir.rstrip('/')}/results")
+    root = out_dir.rstrip("/")
+    done = committed_batches(spark, f"{root}/results")
     if not done:
         raise ValueError(f"no committed results under {out_dir}")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/results/batch_id={done[-1]}").select(*RESULT_COLUMNS)
+    return spark.read.parquet(f"{root}/results/batch_id={done[-1]}").select(*RESULT_COLUMNS)
