@@ -203,42 +203,51 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
     Tables (each partitioned by ``period``; rerunning a period replaces
     that period's partitions whole): ``district_targets``, ``partner``,
     ``phase``, ``agesex``, ``tree``, ``growth`` and the audit
-    ``parent_totals``. Period 1's targets are written first and read back
-    for period 2, which cuts the lineage between the periods.
+    ``parent_totals``. District targets are written period by period and
+    read back (period 2 chains on period 1's written targets, which cuts
+    the lineage between the periods); each split table is then written
+    once for all periods.
     """
-    x = PlanningInputs(spark, data_dir).materialize("phase_results", "unit_need", "profile")
+    x = PlanningInputs(spark, data_dir).materialize("phase_results")
     out = out_dir.rstrip("/")
     paths = {n: f"{out}/{n}" for n in ("district_targets", "partner", "phase", "agesex", "tree", "growth", "parent_totals")}
     baseline = x.cell_baseline.select(
         "province", "district", "age", "sex", F.col("earlier_target").alias("baseline")
     )
-    p1_written = None
-    for period in periods:
+
+    def written(period: int) -> DataFrame:
+        return spark.read.parquet(paths["district_targets"]).filter(F.col("period") == period).drop("period")
+
+    targets: dict[int, DataFrame] = {}
+    for period in sorted(periods):
         if period == 1:
-            targets = x.unit_targets(1)
+            t = x.unit_targets(1)
         else:
-            if p1_written is None:
-                p1_written = spark.read.parquet(paths["district_targets"]).filter(F.col("period") == 1).drop("period")
-            units2 = allocate.hold_saturated(x.unit_need, x.phase_results, allocate.as_previous(p1_written))
-            targets = allocate.allocate_by_gap(units2, x.parents, f"target{period}")
-        write_partitioned(targets.withColumn("period", F.lit(period)), paths["district_targets"], "period")
-        targets = spark.read.parquet(paths["district_targets"]).filter(F.col("period") == period).drop("period")
-        if period == 1:
-            p1_written = targets
-        fixed = split.split_fixed_shares(targets, x.shares)
-        observed = split.split_observed_shares(fixed, x.phase_results)
-        strata = split.split_parent_profile(targets, x.profile)
-        tree = split.allocate_tree(targets, x.branch_shares, x.phase_weights, strata)
+            previous = targets[1] if 1 in targets else written(1)
+            units2 = allocate.hold_saturated(x.unit_need, x.phase_results, allocate.as_previous(previous))
+            t = allocate.allocate_by_gap(units2, x.parents, f"target{period}")
+        write_partitioned(t.withColumn("period", F.lit(period)), paths["district_targets"], "period")
+        targets[period] = written(period)
+
+    tables: dict[str, list[DataFrame]] = {n: [] for n in paths if n != "district_targets"}
+    for period, t in targets.items():
+        fixed = split.split_fixed_shares(t, x.shares)
+        strata = split.split_parent_profile(t, x.profile)
         new = strata.select(
             "province", "district", "age", "sex", F.col("agesex_target").alias("new_target")
         )
-        growth = metrics.growth_vs_baseline(new, baseline, ["province", "district", "age", "sex"])
-        totals = audit.reconcile_parent_totals(targets, x.parents, f"target{period}")
-        for name, df in (
-            ("partner", fixed), ("phase", observed), ("agesex", strata),
-            ("tree", tree), ("growth", growth), ("parent_totals", totals),
-        ):
-            write_partitioned(df.withColumn("period", F.lit(period)), paths[name], "period")
+        stage = {
+            "partner": fixed,
+            "phase": split.split_observed_shares(fixed, x.phase_results),
+            "agesex": strata,
+            "tree": split.allocate_tree(t, x.branch_shares, x.phase_weights, strata),
+            "growth": metrics.growth_vs_baseline(new, baseline, ["province", "district", "age", "sex"]),
+            "parent_totals": audit.reconcile_parent_totals(t, x.parents, f"target{period}"),
+        }
+        for name, df in stage.items():
+            tables[name].append(df.withColumn("period", F.lit(period)))
+    for name, frames in tables.items():
+        write_partitioned(audit.union_all(frames), paths[name], "period")
     return paths
 
 
