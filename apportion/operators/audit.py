@@ -152,7 +152,8 @@ def key_coverage(master: DataFrame, sources: DataFrame, carried: Sequence[tuple[
     small fan-out), then full-joined with the source's own names.
     """
     spark = master.sparkSession
-    pairs = spark.createDataFrame(list(carried), "source string, field string")
+    # A fixed list from the caller (one row per sheet column), so broadcasting it is always safe.
+    pairs = F.broadcast(spark.createDataFrame(list(carried), "source string, field string"))
     m = master.select("field", "name").distinct()
     s = sources.select("source", "field", "name").distinct()
     expected = m.join(pairs, "field").withColumn("_in_master", F.lit(True))
