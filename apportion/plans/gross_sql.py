@@ -35,7 +35,8 @@ ALLOCATE_BY_GAP_SQL = with_views(f"SELECT {_TARGET_COLUMNS} FROM gross1")
 
 PERIOD2_GROSS_TARGETS_SQL = with_views(f"SELECT {_TARGET_COLUMNS} FROM gross2")
 
-ALLOCATE_CAPPED_SQL = with_views(f"""
+# The one-pass capped allocation as CTEs (``capped_base``, ``capped_stats``, ``capped``).
+_CAPPED_CTES = """
 , capped_base AS (
   SELECT u.*, s.allocated, p.target1 AS t, p.province IS NOT NULL AS has_parent,
          coalesce(u.status = 'open'
@@ -56,10 +57,43 @@ ALLOCATE_CAPPED_SQL = with_views(f"""
          CASE WHEN b.capped THEN 'capped' ELSE b.status END AS status
   FROM capped_base b JOIN capped_stats c ON c.province = b.province
   WHERE b.status = 'held' OR b.has_parent
-)
+)"""
+
+ALLOCATE_CAPPED_SQL = with_views(f"""{_CAPPED_CTES}
 SELECT {_TARGET_COLUMNS} FROM capped
 """)
 
+RECONCILE_REMAINDER_SQL = with_views(f"""{_CAPPED_CTES}
+, remainders AS (
+  SELECT p.province, p.target1 - coalesce(s.allocated, 0) AS remainder
+  FROM parents p LEFT JOIN gross1_stats s ON s.province = p.province
+), per_method AS (
+  SELECT 'gap' AS method, province,
+         coalesce(sum(CASE WHEN status = 'open' THEN target END), 0) AS actual,
+         0.0 AS capped_need
+  FROM gross1 WHERE status IN ('open', 'capped') GROUP BY province
+  UNION ALL
+  SELECT 'capped', province,
+         coalesce(sum(CASE WHEN status = 'open' THEN target END), 0),
+         coalesce(sum(CASE WHEN status = 'capped' THEN need END), 0)
+  FROM capped WHERE status IN ('open', 'capped') GROUP BY province
+), expected_rows AS (
+  SELECT 'gap' AS method, province, remainder FROM remainders
+  UNION ALL
+  SELECT 'capped', province, remainder FROM remainders
+), checked AS (
+  SELECT coalesce(e.method, pm.method) AS method, coalesce(e.province, pm.province) AS province,
+         e.remainder - coalesce(pm.capped_need, 0) AS expected,
+         coalesce(pm.actual, 0) AS actual
+  FROM expected_rows e
+  FULL JOIN per_method pm ON pm.method = e.method AND pm.province = e.province
+)
+SELECT method, province, expected, actual, actual - expected AS diff,
+       CASE WHEN expected IS NULL THEN NULL
+            ELSE abs(actual - expected) <= 1e-6 * greatest(1.0, abs(expected)) END AS ok
+FROM checked
+""")
+
 DISTRICT_GROWTH_SQL = with_views("""
 SELECT a.province, a.district, a.target AS target1, b.target AS target2,
        (b.target - a.target) / nullif(a.target, 0) AS growth
@@ -162,15 +196,14 @@ WHERE n.need IS NULL OR r.district IS NULL OR pv.district IS NULL
 """)
 
 TARGET_SCENARIOS_SQL = with_views("""
-, f AS (SELECT unnest([0.9, 1.0, 1.1]::DOUBLE[]) AS factor)
-SELECT f.factor, u.province, u.district, u.status,
+, scenario_units AS (SELECT unnest([0.9, 1.0, 1.1]::DOUBLE[]) AS factor, * FROM units)
+SELECT u.factor, u.province, u.district, u.status,
        CASE WHEN u.status = 'held' THEN u.result
-            ELSE ((u.need - u.result) / nullif(s.denominator, 0)) * (p.target1 * f.factor - s.allocated) END AS target,
+            ELSE ((u.need - u.result) / nullif(s.denominator, 0)) * (p.target1 * u.factor - s.allocated) END AS target,
        CASE WHEN u.status = 'held' THEN u.result
-            ELSE ((u.need - u.result) / nullif(s.denominator, 0)) * (p.target1 * f.factor - s.allocated) END
+            ELSE ((u.need - u.result) / nullif(s.denominator, 0)) * (p.target1 * u.factor - s.allocated) END
          / nullif(u.need, 0) AS coverage
-FROM units u
-CROSS JOIN f
+FROM scenario_units u
 JOIN gross1_stats s ON s.province = u.province
 LEFT JOIN parents p ON p.province = u.province
 WHERE u.status = 'held' OR p.province IS NOT NULL
@@ -193,3 +226,47 @@ SELECT 1 AS period, {_TARGET_COLUMNS} FROM gross1
 UNION ALL
 SELECT 2 AS period, {_TARGET_COLUMNS} FROM gross2
 """)
+
+RECONCILE_SPLITS_SQL = with_views("""
+, stage_totals AS (
+  SELECT 'units' AS stage,
+         CASE WHEN count(*) = 0 THEN 0.0 WHEN count(target) = count(*) THEN sum(target) END AS total FROM gross1
+  UNION ALL
+  SELECT 'moh_ip',
+         CASE WHEN count(*) = 0 THEN 0.0
+              WHEN count(moh_target) = count(*) AND count(ip_target) = count(*)
+              THEN sum(moh_target) + sum(ip_target) END FROM fixed1
+  UNION ALL
+  SELECT 'moh_phases',
+         CASE WHEN (SELECT count(*) FROM fixed1) + (SELECT count(*) FROM observed1) = 0 THEN 0.0
+              WHEN (SELECT count(*) - count(moh_target) FROM fixed1) = 0
+               AND (SELECT count(*) - count(phase_target) FROM observed1) = 0
+              THEN coalesce((SELECT sum(moh_target) FROM fixed1), 0)
+                   + coalesce((SELECT sum(phase_target) FROM observed1), 0) END
+  UNION ALL
+  SELECT 'agesex',
+         CASE WHEN count(*) = 0 THEN 0.0 WHEN count(agesex_target) = count(*) THEN sum(agesex_target) END
+  FROM strata1
+  UNION ALL
+  SELECT 'tree', coalesce(sum(final_target), 0) FROM tree1
+)
+SELECT stage, total, total - (SELECT total FROM stage_totals WHERE stage = 'units') AS diff
+FROM stage_totals
+""")
+
+WEIGHT_SUMS_SQL = with_views("""
+, ip_terms AS (SELECT DISTINCT district, ip_type, ip_weight FROM tree1),
+phase_terms AS (SELECT DISTINCT district, ip_type, attribute, phase_weight FROM tree1),
+agesex_terms AS (SELECT DISTINCT district, attribute, ip_type, age, sex, agesex_weight FROM tree1)
+SELECT 'ip' AS level, district,
+       CASE WHEN count(ip_weight) = count(*) THEN sum(ip_weight) END AS total, count(*) AS n_terms
+FROM ip_terms GROUP BY district
+UNION ALL
+SELECT 'phase', district,
+       CASE WHEN count(phase_weight) = count(*) THEN sum(phase_weight) END, count(*)
+FROM phase_terms GROUP BY district
+UNION ALL
+SELECT 'agesex', district,
+       CASE WHEN count(agesex_weight) = count(*) THEN sum(agesex_weight) END, count(*)
+FROM agesex_terms GROUP BY district
+""")
