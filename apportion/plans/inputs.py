@@ -118,17 +118,24 @@ class PlanningInputs:
         """Units with status held or open (period-1 previous targets)."""
         return allocate.hold_saturated(self.unit_need, self.phase_results, self.previous)
 
+    @cached_property
+    def _period_targets(self) -> dict[int, DataFrame]:
+        return {}
+
     def unit_targets(self, period: int = 1) -> DataFrame:
         """Gross district targets of ``period`` (1 or 2); period 2 chains on period 1."""
-        p1 = allocate.allocate_by_gap(self.units, self.parents, "target1")
-        if period == 1:
-            return p1
-        if period != 2:
+        if period not in (1, 2):
             raise ValueError(f"period must be 1 or 2, not {period}")
-        units2 = allocate.hold_saturated(
-            self.unit_need, self.phase_results, allocate.as_previous(p1)
-        )
-        return allocate.allocate_by_gap(units2, self.parents, "target2")
+        built = self._period_targets
+        if period not in built:
+            if period == 1:
+                built[1] = allocate.allocate_by_gap(self.units, self.parents, "target1")
+            else:
+                units2 = allocate.hold_saturated(
+                    self.unit_need, self.phase_results, allocate.as_previous(self.unit_targets(1))
+                )
+                built[2] = allocate.allocate_by_gap(units2, self.parents, "target2")
+        return built[period]
 
     def fixed_split(self, period: int = 1) -> DataFrame:
         return split.split_fixed_shares(self.unit_targets(period), self.shares)
