@@ -32,24 +32,32 @@ def lowercase_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def alias_lookup(aliases: DataFrame, field: str) -> DataFrame:
-    """``alias -> canonical`` rows of one field.
+# Separates the field from the alias in the lookup key (a control character no label contains).
+_KEY_SEP = "\u0001"
 
-    The alias table holds one row per (field, alias), so the lookup is a
-    plain filter of it: no aggregation, and the join that uses it never
-    multiplies rows.
+
+def alias_lookup(aliases: DataFrame) -> DataFrame:
+    """``field + alias -> canonical`` for every field at once.
+
+    The alias table holds one row per (field, alias), so the lookup needs
+    no aggregation and a join with it never multiplies rows. Every recode
+    joins this same lookup (the field is part of the key, not a filter on
+    the table), so a plan that recodes several columns builds and
+    broadcasts it once and reuses it.
     """
     a = lowercase_headers(aliases)
-    return a.filter(F.col("field") == F.lit(field)).select("alias", "canonical")
+    return a.select(
+        F.concat_ws(_KEY_SEP, "field", "alias").alias("_alias_key"),
+        F.col("canonical").alias("_canonical"),
+    )
 
 
 def recode(df: DataFrame, column: str, aliases: DataFrame, field: str) -> DataFrame:
     """Replace ``column`` by its canonical spelling for ``field``; unknown values pass through."""
-    lookup = alias_lookup(aliases, field).select(
-        F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical")
-    )
+    lookup = alias_lookup(aliases)
     cols = df.columns
-    joined = df.join(lookup, df[column] == lookup["_alias"], "left")
+    key = F.concat(F.lit(field + _KEY_SEP), df[column])
+    joined = df.join(lookup, key == lookup["_alias_key"], "left")
     return joined.select(
         *[
             F.coalesce(F.col("_canonical"), df[c]).alias(c) if c == column else df[c]
