@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from apportion.functions import count_where, ratio, sum0
 from apportion.operators.prefix import exclusive_prefix_sums
+from apportion.session import checkpoint_root
 
 HELD, OPEN, CAPPED = "held", "open", "capped"
 
@@ -197,7 +198,10 @@ def allocate_capped_iterative(
     it. This walks the units once with running sums of need and gap (see
     ``exclusive_prefix_sums``), which equals the pass-by-pass result.
     """
-    f = _gap_frame(units, parents, target_col, ())
+    # The unit frame feeds the ordering, the join back and the final shares; a
+    # reliable checkpoint computes it (and the feed roll-up behind it) once.
+    checkpoint_root(units.sparkSession)
+    f = _gap_frame(units, parents, target_col, ()).checkpoint(eager=True)
     opened = f.filter(_is(OPEN) & F.col("_has_parent").isNotNull()).withColumn(
         "_q", F.col("need") / _gap()
     ).withColumn("_g", _gap())
