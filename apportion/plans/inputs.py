@@ -1,11 +1,21 @@
-"""The prepared inputs of one planning run, built lazily from a folder of tables.
-
-``PlanningInputs(spark, data_dir)`` reads each sheet once under its
-declared schema and exposes the prepared frames the models share (need,
-baseline, previous targets, province targets, profile, shares and the
-current result feed). Nothing is computed until a job runs an action;
-properties only build logical plans, so a job that uses three of them
-scans three tables.
+"""The prepared inputs of one planning run, built from a folder of tables.
+
+``PlanningInputs(spark, data_dir)`` reads each sheet under its declared
+schema and exposes the prepared frames the models share (need, baseline,
+previous targets, province targets, profile, shares and the current
+result feed).
+
+A job uses its prepared inputs many times over (the feed roll-up feeds the
+unit table, the phase split, the branch weights and the tree), and each
+use prunes and filters them differently, so Spark cannot reuse one shuffle
+for all of them. The result feed is by far the largest input, so its
+roll-up (current results per district and phase) is computed once per run
+on first use, written as Parquet to a fresh folder under the session's
+checkpoint folder (a shared file system) and read back: the feed is
+scanned and deduplicated once per job, whatever uses its results, and a
+lost executor costs a re-read of a small table. The sheets are an order of
+magnitude smaller and stay lazy, so independent branches of a plan still
+run concurrently. Pass ``keep=False`` for purely lazy plans.
 """
 
 from __future__ import annotations
@@ -15,16 +25,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.operators import allocate, feed, increment, prepare, split
-from apportion.session import checkpoint_root
+from apportion.session import checkpoint_root, fresh_output_dir
 from apportion.sources.tables import read_table
 
 
 class PlanningInputs:
     """Prepared, lazily evaluated inputs of the gross and incremental models."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, keep: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.keep = keep
+
+    @cached_property
+    def _run_dir(self) -> str:
+        return fresh_output_dir(self.spark, "inputs")
+
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` computed once, written as Parquet under this run's folder and read back."""
+        if not self.keep:
+            return df
+        path = f"{self._run_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def raw(self, name: str) -> DataFrame:
         """One input table as stored, under its declared schema."""
@@ -95,7 +118,10 @@ class PlanningInputs:
         site count, so the planning jobs skip that extra aggregation, and
         the de-duplication shuffle carries only the columns it needs.
         """
-        return feed.phase_results(feed.current_reports(self.reports, ("district", "attribute", "value")))
+        return self._kept(
+            feed.phase_results(feed.current_reports(self.reports, ("district", "attribute", "value"))),
+            "phase_results",
+        )
 
     def materialize(self, *names: str) -> PlanningInputs:
         """Compute the named prepared frames once and cut their lineage.

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from apportion.plans import gross, incremental, results_feed, sheets
+from apportion.plans.inputs import PlanningInputs
 from tests.conftest import data_root
 
 JOBS = {
@@ -73,7 +74,7 @@ def test_plan_shape(spark, name):
 
 
 def test_feed_scan_skips_the_comment_column(spark):
-    df = gross.allocate_by_gap(spark, os.path.join(data_root(), "sf0.001"))
+    df = PlanningInputs(spark, os.path.join(data_root(), "sf0.001"), keep=False).phase_results
     scans = [node for n, node in _nodes(_executed(df)) if n == "FileSourceScanExec"]
     read = [list(s.requiredSchema().fieldNames()) for s in scans]
     feed = [cols for cols in read if "report_id" in cols]
@@ -85,3 +86,12 @@ def test_cutoff_filter_reaches_the_scan(spark):
     scans = [node for n, node in _nodes(_executed(df)) if n == "FileSourceScanExec"]
     pushed = " ".join(str(s.dataFilters()) for s in scans)
     assert "Reported_At" in pushed
+
+
+def test_feed_is_scanned_once_per_job(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    x = PlanningInputs(spark, data_dir)
+    stages = [x.unit_targets(1), x.observed_split(1), x.tree(1), x.unit_targets(2)]
+    for df in stages:
+        scans = [node for n, node in _nodes(_executed(df)) if n == "FileSourceScanExec"]
+        assert not any("report_id" in list(s.requiredSchema().fieldNames()) for s in scans)
