@@ -65,7 +65,9 @@ class ReportsTable:
             b = cur.unionByName(b)
         folded = b.groupBy("report_id").agg(
             F.max("v").alias("v"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("version_times")))).alias("version_times"),
+            # collect_set drops repeated copies on the map side, so a report that arrives as
+            # many identical rows still sends one small array per task.
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("version_times")))).alias("version_times"),
         )
         out = folded.select("report_id", *[F.col(f"v.{c}").alias(c) for c in REPORT_COLUMNS], "version_times")
         out.withColumn("gen", F.lit(n + 1)).write.mode("append").partitionBy("gen").parquet(self.path)
