@@ -240,23 +240,23 @@ def test_label_cleaning(spark):
 
 
 def test_recode_is_exact_match(spark):
-    # Made-up alias table in the shape of the planning exports.
+    # Made-up place names and aliases: case and accents must match exactly.
     aliases = spark.createDataFrame(
         [
-            ("province", "Maputo", "Maputo Provincia"), ("province", "Cidade De Maputo", "Maputo Cidade"),
-            ("district", "Ilha De Moçambique", "Ilha De Mozambique"), ("district", "Manhiça", "Manhica"),
+            ("province", "Lorvan", "Lorvan Provincia"), ("province", "Cidade De Lorvan", "Lorvan Cidade"),
+            ("district", "Ilha De Conceição", "Ilha De Concesao"), ("district", "Vetiça", "Vetica"),
             ("age", "LessThan1", "<1"),
         ],
         "field string, alias string, canonical string",
     )
     df = spark.createDataFrame(
-        [("Maputo",), ("Cidade De Maputo",), ("Cidade de Maputo",), ("Other",)], "province string"
+        [("Lorvan",), ("Cidade De Lorvan",), ("Cidade de Lorvan",), ("Other",)], "province string"
     )
     got = [r[0] for r in prepare.recode(df, "province", aliases, "province").collect()]
-    assert sorted(got) == sorted(["Maputo Provincia", "Maputo Cidade", "Cidade de Maputo", "Other"])
-    d = spark.createDataFrame([("Ilha De Moçambique",), ("Manhiça",), ("Ilha De Mocambique",)], "district string")
+    assert sorted(got) == sorted(["Lorvan Provincia", "Lorvan Cidade", "Cidade de Lorvan", "Other"])
+    d = spark.createDataFrame([("Ilha De Conceição",), ("Vetiça",), ("Ilha De Conceicao",)], "district string")
     got = sorted(r[0] for r in prepare.recode(d, "district", aliases, "district").collect())
-    assert got == sorted(["Ilha De Mozambique", "Manhica", "Ilha De Mocambique"])
+    assert got == sorted(["Ilha De Concesao", "Vetica", "Ilha De Conceicao"])
 
 
 def test_profile_codes(spark):
