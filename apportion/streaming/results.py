@@ -25,10 +25,9 @@ replayed after a failure sees the same input and the same state version,
 so it rewrites its own results folder with the same rows: nothing is lost
 or counted twice. Readers take the newest batch whose write committed.
 
-For large feeds, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on
-local disk instead of executor memory; it must be chosen before the first
-run of a checkpoint.
+``apportion.session.configure`` selects the RocksDB state store provider,
+which keeps the per-report state on local disk instead of executor memory;
+a checkpoint must keep the provider it was first run with.
 """
 
 from __future__ import annotations
