@@ -1,13 +1,14 @@
 """A reports table keyed by ``report_id`` that keeps the latest version of each report.
 
 Each merge reads the current generation, folds a batch of feed rows into
-it and appends the result as the next generation (``gen=<n>``); readers
-take the highest generation. A generation appears only when Spark's
-commit protocol has published all of its files, so a failed merge leaves
-the previous generation current, and rerunning it is safe. Merging is
-idempotent: folding a batch that is already in the table changes nothing,
-because the latest version per report and the set of versions seen are
-both unions.
+it and writes the result as the next generation (``gen=<n>``); readers
+take the highest committed generation, found by listing folder names
+(no data file of older generations is read). A generation counts only
+once Spark's commit protocol has written its ``_SUCCESS`` marker, so a
+failed merge leaves the previous generation current, and rerunning it is
+safe. Merging is idempotent: folding a batch that is already in the table
+changes nothing, because the latest version per report and the set of
+versions seen are both unions.
 
 Only the per-report fold shuffles (on ``report_id``, a key that never
 concentrates); earlier generations are kept as history and can be removed
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.operators.feed import feed
+from apportion.sources.folders import committed_numbers
 
 REPORT_COLUMNS = ("district", "site", "attribute", "value", "reported_at", "comment")
 
@@ -31,22 +33,12 @@ class ReportsTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _generations(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception as exc:  # no generation written yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
     def _latest_generation(self) -> tuple[int, DataFrame | None]:
-        gens = self._generations()
-        if gens is None:
-            return 0, None
-        n = gens.agg(F.max("gen")).first()[0]
-        if n is None:
+        gens = committed_numbers(self.spark, self.path, "gen")
+        if not gens:
             return 0, None
-        return int(n), gens.filter(F.col("gen") == F.lit(n)).drop("gen")
+        n = gens[-1]
+        return n, self.spark.read.parquet(f"{self.path}/gen={n}")
 
     def merge(self, batch: DataFrame) -> int:
         """Fold raw feed rows into the table; returns the new generation number."""
@@ -70,7 +62,7 @@ class ReportsTable:
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("version_times")))).alias("version_times"),
         )
         out = folded.select("report_id", *[F.col(f"v.{c}").alias(c) for c in REPORT_COLUMNS], "version_times")
-        out.withColumn("gen", F.lit(n + 1)).write.mode("append").partitionBy("gen").parquet(self.path)
+        out.write.mode("overwrite").parquet(f"{self.path}/gen={n + 1}")
         return n + 1
 
     def read(self) -> DataFrame:

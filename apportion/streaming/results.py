@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apportion.operators import feed
+from apportion.sources.folders import committed_numbers
 from apportion.sources.tables import TABLE_SCHEMAS
 
 RESULT_COLUMNS = ("district", "attribute", "value", "n_reports", "n_sites", "last_reported_at")
@@ -55,25 +56,9 @@ def results_from_versions(latest: DataFrame) -> DataFrame:
     return feed.district_results(current).select(*RESULT_COLUMNS)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed_batches(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids under ``folder`` (``batch_id=<k>`` subfolders) whose write committed."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return []
-    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    ids = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(path_cls(st.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return committed_numbers(spark, folder, "batch_id")
 
 
 class ResultsSink:

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from apportion.operators.upsert import ReportsTable
 from apportion.plans import gross, incremental, results_feed
-from apportion.sources.tables import SchemaMismatch, table_path
+from apportion.sources.tables import SchemaMismatch, read_table, table_path
 from tests.compare import diff_rows
 from tests.conftest import data_root
 
@@ -82,3 +83,22 @@ def test_ingest_quarantines_null_values_and_rejects_other_schemas(spark):
     retyped.to_parquet(os.path.join(bad, "part-1.parquet"))
     with pytest.raises(SchemaMismatch):
         results_feed.run_results_ingest(spark, bad, tempfile.mkdtemp(prefix="ingest-", dir="/tmp"))
+
+
+def test_upsert_is_order_free_and_idempotent(spark):
+    reports = read_table(spark, os.path.join(data_root(), "odd"), "result_reports")
+    cuts = ["2019-11-15", "2020-01-15"]
+    at = F.col("Reported_At")
+    batches = [
+        reports.filter(at <= F.lit(cuts[0]).cast("timestamp")),
+        reports.filter((at > F.lit(cuts[0]).cast("timestamp")) & (at <= F.lit(cuts[1]).cast("timestamp"))),
+        reports.filter(at > F.lit(cuts[1]).cast("timestamp")),
+    ]
+    forward = ReportsTable(spark, tempfile.mkdtemp(prefix="reports-", dir="/tmp"))
+    for b in batches:
+        forward.merge(b)
+    shuffled = ReportsTable(spark, tempfile.mkdtemp(prefix="reports-", dir="/tmp"))
+    for i in (2, 0, 1, 1, 2):
+        shuffled.merge(batches[i])
+    _same(forward.read(), shuffled.read())
+    _same(forward.read(), results_feed.report_upsert(spark, os.path.join(data_root(), "odd")))
