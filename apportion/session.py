@@ -37,16 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared working folder for written tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory), which on a cluster names a shared folder. Only a local-mode
-    session without one falls back to a ``_apportion`` folder under its
-    warehouse directory; on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of an executor.
+    directory), which on a cluster names a shared folder. Where neither is
+    set, a ``_apportion`` folder under the session's warehouse directory
+    (the cluster's shared table location) is used and registered as the
+    checkpoint directory; a cluster session whose warehouse is a local
+    ``file:`` path is refused, since a machine-local folder would not
+    survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, object store)")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local_master = spark.sparkContext.master.startswith("local")
+        if not local_master and warehouse.startswith("file:"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, object store)")
         root = f"{warehouse.rstrip('/')}/_apportion"
     root = root.rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
