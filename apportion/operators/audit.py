@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from apportion.functions import AGE_BANDS, count_where, sum0, sum_strict, total_strict
+from apportion.functions import AGE_BANDS, count_where, sum0, sum_strict
 
 
 def _within(diff: Column, expected: Column, tolerance: float) -> Column:
