@@ -62,14 +62,32 @@ def committed_batches(spark: SparkSession, folder: str) -> list[int]:
 
 
 class ResultsSink:
-    """``foreachBatch`` target: rewrite the results table from the latest report versions."""
+    """``foreachBatch`` target: rewrite the results table from the latest report versions.
 
-    def __init__(self, out_dir: str):
+    Of the results folders this sink wrote itself, the newest ``keep``
+    stay; older ones are removed once a newer batch has committed, so a
+    long-running stream does not accumulate copies. Folders from earlier
+    runs are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, keep: int = 2):
+        self.spark = spark
         self.out = out_dir.rstrip("/")
+        self.keep = keep
+        self.written: list[int] = []
+
+    def _remove(self, batch_id: int) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/results/batch_id={batch_id}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def __call__(self, latest: DataFrame, batch_id: int) -> None:
         results = results_from_versions(latest)
         results.write.mode("overwrite").parquet(f"{self.out}/results/batch_id={batch_id}")
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > self.keep:
+            self._remove(self.written.pop(0))
 
 
 def start_results_stream(
@@ -96,7 +114,7 @@ def start_results_stream(
         latest_versions(reader.parquet(source))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(ResultsSink(out_dir))
+        .foreachBatch(ResultsSink(spark, out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from apportion.operators import feed
 from apportion.sources.tables import read_table
-from apportion.streaming.results import current_results, start_results_stream
+from apportion.streaming.results import committed_batches, current_results, start_results_stream
 from tests.compare import diff_rows
 from tests.conftest import data_root
 
@@ -51,6 +51,8 @@ def test_stream_with_restarts_matches_batch(spark):
     # A restart with nothing new changes nothing.
     start_results_stream(spark, source, out, checkpoint, files_per_batch=2).awaitTermination()
 
+    # Each run keeps only its own two newest results folders.
+    assert len(committed_batches(spark, os.path.join(out, "results"))) <= 4
     got = [tuple(r) for r in current_results(spark, out).collect()]
     reports = read_table(spark, os.path.join(data_root(), "odd"), "result_reports")
     want = [tuple(r) for r in feed.district_results(feed.current_reports(reports)).select(
