@@ -11,8 +11,9 @@ changes nothing, because the latest version per report and the set of
 versions seen are both unions.
 
 Only the per-report fold shuffles (on ``report_id``, a key that never
-concentrates); earlier generations are kept as history and can be removed
-by the table's owner.
+concentrates). Of the generations one ``ReportsTable`` object wrote, the
+newest ``keep`` stay and older ones are removed; generations written by
+earlier runs are left to the table's owner.
 """
 
 from __future__ import annotations
@@ -29,9 +30,16 @@ REPORT_COLUMNS = ("district", "site", "attribute", "value", "reported_at", "comm
 class ReportsTable:
     """Latest version per report, stored as Parquet generations under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.keep = keep
+        self.written: list[int] = []
+
+    def _remove(self, gen: int) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/gen={gen}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def _latest_generation(self) -> tuple[int, DataFrame | None]:
         gens = committed_numbers(self.spark, self.path, "gen")
@@ -63,6 +71,9 @@ class ReportsTable:
         )
         out = folded.select("report_id", *[F.col(f"v.{c}").alias(c) for c in REPORT_COLUMNS], "version_times")
         out.write.mode("overwrite").parquet(f"{self.path}/gen={n + 1}")
+        self.written.append(n + 1)
+        while len(self.written) > self.keep:
+            self._remove(self.written.pop(0))
         return n + 1
 
     def read(self) -> DataFrame:
