@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from apportion.operators.upsert import ReportsTable
 from apportion.plans import gross, incremental, results_feed
+from apportion.sources.sinks import write_bundle, write_table
 from apportion.sources.tables import SchemaMismatch, read_table, table_path
 from tests.compare import diff_rows
 from tests.conftest import data_root
@@ -102,3 +103,20 @@ def test_upsert_is_order_free_and_idempotent(spark):
         shuffled.merge(batches[i])
     _same(forward.read(), shuffled.read())
     _same(forward.read(), results_feed.report_upsert(spark, os.path.join(data_root(), "odd")))
+
+
+def test_sinks_round_trip(spark):
+    out = tempfile.mkdtemp(prefix="sinks-", dir="/tmp")
+    df = spark.createDataFrame(
+        [(1, "North", 1.5), (2, "South", None), (1, "East", -2.0)], "period int, province string, target double"
+    )
+    write_table(df, f"{out}/csv", "csv")
+    back = spark.read.option("header", "true").schema(df.schema).csv(f"{out}/csv")
+    _same(back, df)
+    paths = write_bundle({"targets": df, "copy": df}, f"{out}/bundle")
+    assert set(paths) == {"targets", "copy"}
+    # Rewriting only period 1 replaces that period and keeps period 2.
+    write_bundle({"targets": df.filter(F.col("period") == 1).limit(1)}, f"{out}/bundle")
+    again = spark.read.parquet(paths["targets"])
+    assert again.filter(F.col("period") == 1).count() == 1
+    assert again.filter(F.col("period") == 2).count() == 1
