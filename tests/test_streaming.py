@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from apportion.operators import feed
+from apportion.plans import results_feed
 from apportion.sources.tables import read_table
 from apportion.streaming.results import committed_batches, current_results, start_results_stream
 from tests.compare import diff_rows
@@ -60,3 +61,14 @@ def test_stream_with_restarts_matches_batch(spark):
     ).collect()]
     problem = diff_rows(got, want)
     assert problem is None, problem
+
+
+def test_stream_reads_a_feed_stored_as_a_dataset_folder(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    data_dir = os.path.join(run, "tables")
+    feed_rows = read_table(spark, os.path.join(data_root(), "odd"), "result_reports")
+    feed_rows.repartition(5).write.parquet(os.path.join(data_dir, "result_reports.parquet"))
+    got = [tuple(r) for r in results_feed.result_reports_stream(spark, data_dir, files_per_batch=2).collect()]
+    want = [tuple(r) for r in results_feed.result_reports_ingest(spark, os.path.join(data_root(), "odd")).collect()]
+    problem = diff_rows(got, want)
+    assert problem is None, problem
