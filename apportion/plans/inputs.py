@@ -30,7 +30,7 @@ from apportion.sources.tables import read_table
 
 
 class PlanningInputs:
-    """Prepared, lazily evaluated inputs of the gross and incremental models."""
+    """Prepared inputs of the gross and incremental models (feed roll-up kept, sheets lazy)."""
 
     def __init__(self, spark: SparkSession, data_dir: str, keep: bool = True):
         self.spark = spark
@@ -117,6 +117,7 @@ class PlanningInputs:
         Same rows and values as ``district_results`` without the distinct
         site count, so the planning jobs skip that extra aggregation, and
         the de-duplication shuffle carries only the columns it needs.
+        Computed on first use and kept (see the module docstring).
         """
         return self._kept(
             feed.phase_results(feed.current_reports(self.reports, ("district", "attribute", "value"))),
