@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from apportion.functions.labels import AGE_BANDS
 from apportion.plans.views_sql import with_views
+from apportion.sources.tables import TABLE_SCHEMAS
 
 _BANDS = ", ".join(f"'{b}'" for b in AGE_BANDS)
 
@@ -130,3 +131,29 @@ SELECT source,
        count(*) FILTER (WHERE side = 'source_only') AS n_extra
 FROM coverage WHERE field = 'district' GROUP BY source
 """)
+
+
+def _validation_rows(table: str, schema) -> list[str]:
+    rows = []
+    for f in schema.fields:
+        col = f'"{f.name}"'
+        negative = (
+            f"(SELECT count(*) FROM {table} WHERE {col} < 0)"
+            if f.dataType.simpleString() == "double"
+            else "CAST(NULL AS BIGINT)"
+        )
+        rows.append(
+            f"SELECT '{table}' AS \"table\", '{f.name}' AS \"column\", "
+            f"(SELECT count(*) FROM {table}) AS n_rows, "
+            f"(SELECT count(*) - count({col}) FROM {table}) AS n_null, "
+            f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_repeated, "
+            f"(SELECT count(DISTINCT {col}) FROM {table}) AS n_distinct, "
+            f"{negative} AS n_negative"
+        )
+    return rows
+
+
+# One row per (table, column) of every input, counted directly on the stored tables.
+INPUT_VALIDATION_SQL = "\nUNION ALL\n".join(
+    row for name, schema in TABLE_SCHEMAS.items() for row in _validation_rows(name, schema)
+)
