@@ -270,3 +270,48 @@ SELECT 'agesex', district,
        CASE WHEN count(agesex_weight) = count(*) THEN sum(agesex_weight) END, count(*)
 FROM agesex_terms GROUP BY district
 """)
+
+# Capping repeated until no open unit reaches its need, stated through the ordering it implies:
+# units are capped in ascending need/gap, and capping stops at the first unit that would not be
+# capped with every unit before it capped.
+ITERATIVE_CAPPED_ALLOCATION_SQL = with_views(f"""
+, walk AS (
+  SELECT u.province, u.district, u.need, u.need - u.result AS g, u.need / (u.need - u.result) AS q,
+         p.target1 AS t, s.allocated, s.denominator,
+         coalesce(sum(u.need) OVER w, 0) AS cum_need,
+         coalesce(sum(u.need - u.result) OVER w, 0) AS cum_g
+  FROM units u
+  JOIN gross1_stats s ON s.province = u.province
+  JOIN parents p ON p.province = u.province
+  WHERE u.status = 'open'
+  WINDOW w AS (PARTITION BY u.province ORDER BY u.need / (u.need - u.result), u.district
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), tested AS (
+  SELECT *, coalesce((t - allocated - cum_need) * (g / nullif(denominator - cum_g, 0)) >= need, false) AS passes
+  FROM walk
+), stops AS (
+  SELECT province, min((q, district)) AS stop FROM tested WHERE NOT passes GROUP BY province
+), capped_units AS (
+  SELECT w.province, w.district FROM tested w LEFT JOIN stops s ON s.province = w.province
+  WHERE s.stop IS NULL OR (w.q, w.district) < s.stop
+), flagged AS (
+  SELECT u.*, c.district IS NOT NULL AS capped
+  FROM units u LEFT JOIN capped_units c ON c.province = u.province AND c.district = u.district
+), final_stats AS (
+  SELECT province, coalesce(sum(CASE WHEN capped THEN need END), 0) AS capped_need,
+         sum(CASE WHEN status = 'open' AND NOT capped THEN need - result END) AS den2
+  FROM flagged GROUP BY province
+), final AS (
+  SELECT f.province, f.district, f.need, f.result, f.previous_target,
+         CASE WHEN f.status = 'held' THEN f.result
+              WHEN f.capped THEN f.need
+              ELSE ((f.need - f.result) / nullif(c.den2, 0)) * (p.target1 - s.allocated - c.capped_need) END AS target,
+         CASE WHEN f.capped THEN 'capped' ELSE f.status END AS status
+  FROM flagged f
+  JOIN final_stats c ON c.province = f.province
+  JOIN gross1_stats s ON s.province = f.province
+  LEFT JOIN parents p ON p.province = f.province
+  WHERE f.status = 'held' OR p.province IS NOT NULL
+)
+SELECT {_TARGET_COLUMNS} FROM final
+""")
