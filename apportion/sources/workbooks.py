@@ -156,9 +156,10 @@ def extract_range(cells: DataFrame, sheet: str, a1_range: str, schema: StructTyp
 
     The first row of the range is the header; header text is matched to
     ``schema`` field names without regard to case or surrounding blanks,
-    so columns may stand in any order. Values are trimmed, blanks become
-    null and text that does not parse as the field's type becomes null.
-    Output columns: ``file``, ``row`` and the schema's fields.
+    so columns may stand in any order (a repeated header names its leftmost
+    column). Values are trimmed, blanks become null, and text that does not
+    parse as the field's type becomes null. Rows with no value left are
+    absent. Output columns: ``file``, ``row`` and the schema's fields.
     """
     first_row, first_col, last_col, last_row = parse_range(a1_range)
     c = cells.filter(
@@ -168,8 +169,12 @@ def extract_range(cells: DataFrame, sheet: str, a1_range: str, schema: StructTyp
     )
     if last_row is not None:
         c = c.filter(F.col("row") <= last_row)
-    header = c.filter(F.col("row") == first_row).select(
-        "file", "col", F.lower(F.trim(F.col("value"))).alias("name")
+    # A header text repeated within one sheet names its leftmost column only.
+    header = (
+        c.filter(F.col("row") == first_row)
+        .select("file", "col", F.lower(F.trim(F.col("value"))).alias("name"))
+        .groupBy("file", "name")
+        .agg(F.min("col").alias("col"))
     )
     body = c.filter(F.col("row") > first_row).withColumn("value", F.trim(F.col("value")))
     body = body.withColumn("value", F.when(F.col("value") != "", F.col("value")))
