@@ -124,3 +124,15 @@ def test_extract_range_types_trims_and_matches_headers(spark):
     ]
     bounded = extract_range(cells, "Need", "A3:C6", SCHEMA)
     assert sorted(r["row"] for r in bounded.collect()) == [4, 4, 5, 6]
+
+
+def test_repeated_header_names_its_leftmost_column(spark):
+    folder = tempfile.mkdtemp(prefix="workbooks-", dir="/tmp")
+    sheet = (
+        f'<row r="1">{_inline("A1", "Province")}{_inline("B1", "District")}{_inline("C1", "Need")}'
+        f'{_inline("D1", "need")}</row>'
+        f'<row r="2">{_inline("A2", "West")}{_inline("B2", "Wa")}{_n("C2", "60")}{_n("D2", "999")}</row>'
+    )
+    _workbook(os.path.join(folder, "dup.xlsx"), {"Need": sheet}, [])
+    t = extract_range(ingest_workbooks(spark, folder), "Need", "A1:D", SCHEMA)
+    assert [(r["Province"], r["District"], r["Need"]) for r in t.collect()] == [("West", "Wa", 60.0)]
