@@ -132,7 +132,12 @@ def daily_report_arrivals(reports: DataFrame) -> DataFrame:
 
 
 def distinct_sites_approx(reports: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sites per district (all versions counted)."""
+    """HyperLogLog++ estimate of distinct sites per district (all versions counted).
+
+    ``rsd`` 0.01 gives 2^14 registers (about 12 KB per district sketch).
+    The sketches merge on the map side, so the capital district's rows never
+    meet in one task.
+    """
     r = feed(reports)
     return r.groupBy("district").agg(
         F.approx_count_distinct("site", rsd).cast("bigint").alias("sites_estimate")
