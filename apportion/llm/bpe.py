@@ -26,6 +26,7 @@ from apportion.llm.words import CHUNK_BYTES, mix, span_hash
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 SPACE, LETTER, NUMBER, OTHER, UNUSUAL = range(5)
 TABLE_BITS = 22
+JOINED_PIECES = 20_000
 
 
 @cache
@@ -79,6 +80,8 @@ class PieceTable:
     def __init__(self, tokenizer_json: str, frequent: list[str] = ()):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.blank_first = np.array([(name or "").startswith("\u0120") for name in names])  # how a blank is written
         self.frequent = list(frequent)
         self._clear()
 
@@ -92,7 +95,8 @@ class PieceTable:
             ends = np.cumsum([len(p) for p in self.frequent])
             values = _char_values()[np.frombuffer(texts.encode("utf-32-le"), np.uint32)]
             keys = span_hash(values, np.append(0, ends[:-1]), ends) | np.uint64(1)
-            self._add(*np.unique(keys, return_index=True), self.frequent.__getitem__)
+            keys, at = np.unique(keys, return_index=True)
+            self._add(keys, [self.frequent[i] for i in at])
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         """Entry of each key, or -1."""
@@ -106,14 +110,24 @@ class PieceTable:
             left, slot = left[on], (slot[on] + 1) & ((1 << TABLE_BITS) - 1)
         return found
 
-    def _add(self, keys: np.ndarray, at: np.ndarray, piece) -> None:
+    def _add(self, keys: np.ndarray, texts: list[str]) -> None:
         """Encode new distinct pieces and store their ids."""
-        texts = [piece(i) for i in at.tolist()]
-        coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [e.ids for e in coded]
+        # Pieces that start with a blank stay apart when joined, and only their first id holds one.
+        led = np.array([len(t) > 1 and t[0] == " " and not t[1].isspace() for t in texts], bool)
+        order = np.concatenate([np.flatnonzero(led), np.flatnonzero(~led)])
+        texts = [texts[i] for i in order]
+        n = int(led.sum())
+        joined = ["".join(texts[i : min(i + JOINED_PIECES, n)]) for i in range(0, n, JOINED_PIECES)]
+        coded = self.tokenizer.encode_batch_fast(joined + texts[n:], add_special_tokens=False)
+        flat = [np.array(e.ids, np.uint32) for e in coded]
+        blanks = np.flatnonzero(self.blank_first[np.concatenate([*flat[: len(joined)], np.zeros(0, np.uint32)])])
+        first = np.append(blanks, sum(map(len, flat[: len(joined)])))
+        sizes = np.append(np.diff(first), [len(i) for i in flat[len(joined) :]]).astype(np.int64)
+        assert len(sizes) == len(texts), "the tokenizer does not encode pieces one by one"
+        keys = keys[order]
         entries = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(keys), dtype=np.int32)
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids]))
-        self.ids = np.append(self.ids, np.fromiter((x for i in ids for x in i), np.uint32))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
+        self.ids = np.concatenate([self.ids, *flat])
         left, slot = np.arange(len(keys)), (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
         while len(left):
             free = self.keys[slot] == 0
@@ -122,7 +136,7 @@ class PieceTable:
             self.entry[slot[won]] = entries[left[won]]
             left, slot = left[~won], (slot[~won] + 1) & ((1 << TABLE_BITS) - 1)
 
-    def entries(self, chars: np.ndarray, kinds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def entries(self, text: str, chars: np.ndarray, kinds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Table entries of all pieces of some texts, and where each piece starts."""
         starts = piece_starts(chars, kinds, rows)
         ends = np.append(starts[1:], len(chars))
@@ -137,8 +151,8 @@ class PieceTable:
                 new, at, missing = new[fresh], at[fresh], np.arange(len(keys))
             else:
                 missing = np.flatnonzero(found < 0)
-            text = chars.tobytes()
-            self._add(new, missing[at], lambda i: text[4 * starts[i] : 4 * ends[i]].decode("utf-32-le"))
+            a, b = starts[missing[at]].tolist(), ends[missing[at]].tolist()
+            self._add(new, [text[i:j] for i, j in zip(a, b)])
             found = self._find(keys)
         return found, starts
 
@@ -161,14 +175,15 @@ class PieceTable:
                 [part[i] for i in odd], add_special_tokens=False))}
             if odd:
                 part = ["" if i in whole else t for i, t in enumerate(part)]
-                chars = np.frombuffer("".join(part).encode("utf-32-le"), np.uint32)
+                joined = "".join(part)
+                chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
                 kinds = char_classes()[chars]
                 ends = np.cumsum([len(t) for t in part])
-            yield self._assemble(chars, kinds, ends, whole)
+            yield self._assemble(joined, chars, kinds, ends, whole)
 
-    def _assemble(self, chars, kinds, ends, whole):
+    def _assemble(self, text: str, chars: np.ndarray, kinds: np.ndarray, ends: np.ndarray, whole: dict) -> Encoded:
         begins = np.append(0, ends[:-1])
-        found, starts = self.entries(chars, kinds, begins[begins < len(chars)]) if len(chars) else (np.zeros(0, int),) * 2
+        found, starts = self.entries(text, chars, kinds, begins[begins < len(chars)]) if len(chars) else (np.zeros(0, int),) * 2
         sizes = (self.starts[1:] - self.starts[:-1])[found]
         upto = np.append(0, np.cumsum(sizes))
         counts = np.diff(upto[np.searchsorted(starts, np.append(0, ends))])
