@@ -111,10 +111,11 @@ def judge(docs: DataFrame, text: str = "text", rules=RULES) -> DataFrame:
     rules. Equal rows get equal results, an empty table gives an empty one, and a column that is already
     named `quality` is replaced.
     """
-    m = F.col("quality")
-    failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > 50 * m.n_words)
-    return docs.withColumn("quality", measures(F.col(text))).withColumn(
-        "quality", m.withField("base_failed", failed).withField("kept", ~failed & passes(m, rules)))
+    def verdict(m: Column) -> Column:
+        failed = (m.n_words < MIN_WORDS) | (100 * m.n_repeat_words > 50 * m.n_words)
+        return m.withField("base_failed", failed).withField("kept", ~failed & passes(m, rules))
+
+    return docs.withColumn("quality", _let(measures(F.col(text)), verdict))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
