@@ -45,7 +45,7 @@ BOILERPLATE_NAMES = frozenset(
     " replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription tags"
     " teaser toolbar tracking widget widgets complementary".split())
 CONTENT_NAMES = frozenset("article main".split())
-NAME_PRIOR, CONTENT_PRIOR = -18.0, 9.0
+NAME_PRIOR, CONTENT_PRIOR = -60.0, 30.0
 WEAK_LIMIT = 0.4
 """Largest weight of length and link share. Only names can outweigh a long chain of such hints."""
 MAX_TRAINING_PAGES = 500
@@ -133,13 +133,23 @@ def _hints(node: Node) -> tuple[str, ...]:
     return f"size {min(3, node.size.bit_length() // 3)}", f"links {min(3, 4 * node.linked // node.size)}"
 
 
+Ties = tuple[tuple[float, float], tuple[float, float]]
+"""Logarithm of each transition from a parent's state to its child's; boilerplate comes first."""
+
+
 @dataclass
 class PageModel:
-    """Log-odds of the evidence, and the logarithm of each parent-to-child transition."""
+    """Log-odds of the evidence, and the ties of elements without and with a boilerplate name.
+
+    Content often holds a named advert or form, but rarely any other boilerplate.
+    """
 
     names: dict[str, float]
     hints: dict[str, float]
-    ties: tuple[tuple[float, float], tuple[float, float]]
+    ties: tuple[Ties, Ties]
+
+    def tie(self, node: Node) -> Ties:
+        return self.ties[not BOILERPLATE_NAMES.isdisjoint(node.names)]
 
     def evidence(self, node: Node) -> float:
         strong = sum(self.names.get(n, 0.0) for n in node.names)
@@ -147,15 +157,16 @@ class PageModel:
 
     def content_odds(self, nodes: list[Node]) -> list[float]:
         """Log-odds of content for every node, by one pass of messages up the tree and one down."""
-        (bb, bc), (cb, cc) = self.ties
         own = [self.evidence(n) for n in nodes]
         up = [0.0] * len(nodes)
         for i in range(len(nodes) - 1, 0, -1):
+            (bb, bc), (cb, cc) = self.tie(nodes[i])
             # What the subtree says about its parent: children are summed out in the log domain.
             up[i] = _log_add(cb, cc + own[i]) - _log_add(bb, bc + own[i])
             own[nodes[i].parent] += up[i]
         odds = own[:]
         for i in range(1, len(nodes)):
+            (bb, bc), (cb, cc) = self.tie(nodes[i])
             rest = odds[nodes[i].parent] - up[i]  # the parent's belief without this subtree's message
             odds[i] = own[i] + _log_add(bc, cc + rest) - _log_add(bb, cb + rest)
         return odds
@@ -186,7 +197,7 @@ def learn(pages: Iterable[tuple[str, str]]) -> PageModel:
                 names[labels[i]].update(node.names)
                 hints[labels[i]].update(_hints(node))
                 if i:
-                    ties[labels[node.parent], labels[i]] += 1
+                    ties[not BOILERPLATE_NAMES.isdisjoint(node.names), labels[node.parent], labels[i]] += 1
 
     def log_odds(counts: dict[bool, Counter], name: str) -> float:
         of = [(counts[k][name] + 1) / (sum(counts[k].values()) + 10) for k in (True, False)]
@@ -199,8 +210,12 @@ def learn(pages: Iterable[tuple[str, str]]) -> PageModel:
         limit = WEAK_LIMIT if name in BLOCKS else 4.0
         weights[name] = weights.get(name, 0.0) + max(-limit, min(limit, learned))
     weak = {h: max(-WEAK_LIMIT, min(WEAK_LIMIT, log_odds(hints, h))) for h in {*hints[True], *hints[False]}}
-    tie = lambda a, b, prior: math.log((ties[a, b] + prior) / (ties[a, True] + ties[a, False] + 1000))
-    return PageModel(weights, weak, ((tie(False, False, 950), tie(False, True, 50)), (tie(True, False, 10), tie(True, True, 990))))
+
+    def tie(named: bool, prior: Ties) -> Ties:
+        return tuple(tuple(math.log((ties[named, bool(a), bool(b)] + prior[a][b]) / (
+            ties[named, bool(a), False] + ties[named, bool(a), True] + sum(prior[a]))) for b in (0, 1)) for a in (0, 1))
+
+    return PageModel(weights, weak, (tie(False, ((950, 50), (10, 990))), tie(True, ((950, 50), (500, 500)))))
 
 
 def extract(html: str | None, model: PageModel) -> str:

@@ -62,15 +62,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, vol
     is split like any skewed join.
     """
     names = docs.columns
-    rates = _cumulative(repetition_rates(docs, weights, volume, source, text))
+    rates = _cumulative(repetition_rates(docs, weights, volume, source, text)).toDF("__source", "__cumulative")
     drawn = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     uniform = (F.shiftrightunsigned(drawn, 11).cast("double") + 0.5) / F.lit(float(1 << 53))
-    joined = docs.withColumn("_u", uniform).join(rates, F.col(source).eqNullSafe(F.col("_source")))
-    count = F.size(F.filter("_cumulative", lambda c: c < F.col("_u")))
-    copies = joined.withColumn("_n", count).where("_n > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col("_copy"))
-    shuffled = copies.select(*[F.col(f"`{c}`") for c in names], place.alias("_place"))
-    return shuffled.repartition("_place").sortWithinPartitions("_place").drop("_place")
+    joined = docs.withColumn("__draw_u", uniform).join(rates, F.col(source).eqNullSafe(F.col("__source")))
+    count = F.size(F.filter("__cumulative", lambda c: c < F.col("__draw_u")))
+    copies = joined.withColumn("__draw_n", count).where("__draw_n > 0").withColumn("__draw_copy", F.explode(F.sequence(F.lit(1), F.col("__draw_n"))))
+    place = F.xxhash64(F.lit(seed + 1), F.col(key), F.col(text), F.col("__draw_copy"))
+    shuffled = copies.select(*[F.col(f"`{c}`") for c in names], place.alias("__draw_place"))
+    return shuffled.repartition("__draw_place").sortWithinPartitions("__draw_place").drop("__draw_place")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

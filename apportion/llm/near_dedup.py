@@ -264,12 +264,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     of_node = nodes.select("h1", "h2", F.col("id").alias("node")).join(merged, "node", "left").select(
         "h1", "h2", F.coalesce("component", "node").alias("component"))
-    per_row = sketches.select("id", "h1", "h2", "n_shingles").join(of_node, ["h1", "h2"], "left").groupBy("id").agg(
+    new = sketches.select("id", "h1", "h2", "n_shingles").join(of_node, ["h1", "h2"], "left").groupBy(F.col("id").alias("__node")).agg(
         F.max("n_shingles").alias("n_shingles"), F.coalesce(F.min("component"), F.first("id")).alias("component_id"))
-    new = per_row.withColumn("kept", F.col("id") == F.col("component_id"))
     names = [c for c in docs.columns if c not in ("n_shingles", "component_id", "kept")]
-    rows = docs.select(*[F.col(f"`{c}`") for c in names], F.col(key).cast("long").alias("_id"))
-    return rows.join(new, F.col("_id").eqNullSafe(F.col("id")), "left").drop("_id", "id")
+    rows = docs.select(*[F.col(f"`{c}`") for c in names], F.col(key).cast("long").alias("__row"))
+    return (rows.join(new, F.col("__row").eqNullSafe(F.col("__node")), "left")
+            .withColumn("kept", F.col("__row").eqNullSafe(F.col("component_id"))).drop("__row", "__node"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
