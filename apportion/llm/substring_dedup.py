@@ -24,10 +24,10 @@ from apportion.llm.words import mix, row_slices, span_hash, word_chunks
 
 WINDOW = 35
 ANCHOR_WORDS = 6
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 """Text whose passages one reference block indexes, on average."""
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 """Text that a task parses at once; bounds its memory when texts are long."""
 
 PASSAGES = "block int, id binary, start binary, size binary, windows binary, spans binary"
@@ -142,7 +142,7 @@ def _parse_block(rows: pd.DataFrame, window: int) -> pd.DataFrame:
         more["id"], more["start"], more["end"] = ids[passage], place, place + window
         spans = np.concatenate([spans, more])
     if not len(spans):
-        return pd.DataFrame({"_id": pd.Series(dtype="int64"), "_spans": pd.Series(dtype=object)})
+        return pd.DataFrame({"__text": pd.Series(dtype="int64"), "__spans": pd.Series(dtype=object)})
     spans = np.unique(spans)
     new = np.ones(len(spans), bool)
     new[1:] = (spans["id"][1:] != spans["id"][:-1]) | (spans["start"][1:] > spans["end"][:-1])
@@ -151,7 +151,7 @@ def _parse_block(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     merged["end"] = np.maximum.reduceat(spans["end"], first)
     cuts = np.flatnonzero(np.append(True, merged["id"][1:] != merged["id"][:-1]))
     pairs = np.stack([merged["start"], merged["end"]], 1)
-    return pd.DataFrame({"_id": merged["id"][cuts], "_spans": [
+    return pd.DataFrame({"__text": merged["id"][cuts], "__spans": [
         pairs[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(merged)))]})
 
 
@@ -203,16 +203,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shorter, n_words, n_removed = _cut(batch[text], batch["_spans"].to_pylist())
+            shorter, n_words, n_removed = _cut(batch[text], batch["__spans"].to_pylist())
             texts = pc.coalesce(shorter.cast(batch[text].type), batch[text])
             columns = [texts if n == text else batch[n] for n in names]
             yield pa.record_batch([*columns, n_words, n_removed], names=[*names, "n_words", "n_removed"])
 
     indexed = docs.select(ident.alias("_id"), F.col(text).alias("_text")).mapInArrow(passages, PASSAGES)
-    spans = (indexed.groupBy("block").applyInPandas(lambda rows: _parse_block(rows, window), "_id long, _spans binary")
-             .groupBy("_id").agg(F.collect_list("_spans").alias("_spans")))  # at most a text's own spans
-    marked = docs.select(*[F.col(f"`{c}`") for c in names], ident.alias("_row")).join(
-        spans, F.col("_row") == F.col("_id"), "left").drop("_row", "_id")
+    spans = (indexed.groupBy("block").applyInPandas(lambda rows: _parse_block(rows, window), "__text long, __spans binary")
+             .groupBy("__text").agg(F.collect_list("__spans").alias("__spans")))  # at most a text's own spans
+    marked = docs.select(*[F.col(f"`{c}`") for c in names], ident.alias("__row")).join(
+        spans, F.col("__row") == F.col("__text"), "left").drop("__row", "__text")
     schema = docs.select(*[F.col(f"`{c}`") for c in names]).schema.add("n_words", "long").add("n_removed", "long")
     return marked.mapInArrow(cut, schema)
 
