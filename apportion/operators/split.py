@@ -41,13 +41,15 @@ def split_observed_shares(
     """Partner amount of each district across phases, in proportion to current partner results.
 
     Phase rows are results whose label has ``keyword`` with a character on
-    each side. Districts match by name.
+    each side. Districts match by name; where a name occurs in several
+    provinces, their partner amounts are split as one sum, since the results
+    do not tell the provinces apart.
     """
     rows = district_results.filter(has_inner_keyword("attribute", keyword)).select(
         "district", "attribute", "value"
     )
     totals = rows.groupBy("district").agg(F.sum("value").alias("tx_total"))
-    ip = branch_targets.select("district", "ip_target")
+    ip = branch_targets.groupBy("district").agg(F.sum("ip_target").alias("ip_target"))
     j = rows.join(totals, "district").join(ip, "district")
     weight = ratio("value", "tx_total")
     return j.select(

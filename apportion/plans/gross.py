@@ -226,7 +226,7 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
             previous = targets[1] if 1 in targets else written(1)
             units2 = allocate.hold_saturated(x.unit_need, x.phase_results, allocate.as_previous(previous))
             t = allocate.allocate_by_gap(units2, x.parents, f"target{period}")
-        write_partitioned(t.withColumn("period", F.lit(period)), paths["district_targets"], "period")
+        write_partitioned(t.withColumn("period", F.lit(period)), paths["district_targets"], "period", [period])
         targets[period] = written(period)
 
     tables: dict[str, list[DataFrame]] = {n: [] for n in paths if n != "district_targets"}
@@ -247,7 +247,7 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
         for name, df in stage.items():
             tables[name].append(df.withColumn("period", F.lit(period)))
     for name, frames in tables.items():
-        write_partitioned(audit.union_all(frames), paths[name], "period")
+        write_partitioned(audit.union_all(frames), paths[name], "period", targets)
     return paths
 
 

@@ -154,7 +154,8 @@ partner_rows AS (
 observed1 AS (
   SELECT p.district, p.attribute, p.value, p.tx_total, p.value / nullif(p.tx_total, 0) AS weight,
          f.ip_target, (p.value / nullif(p.tx_total, 0)) * f.ip_target AS phase_target
-  FROM partner_rows p JOIN fixed1 f ON f.district = p.district
+  FROM partner_rows p
+  JOIN (SELECT district, sum(ip_target) AS ip_target FROM fixed1 GROUP BY district) f ON f.district = p.district
 ),
 strata1 AS (
   SELECT g.province, g.district, pr.sex, pr.age, g.target, pr.share, g.target * pr.share AS agesex_target

@@ -7,9 +7,10 @@ commit protocol publishes a table only when all tasks succeeded.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -21,22 +22,32 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> str:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions present in ``df``.
+def write_partitioned(df: DataFrame, path: str, column: str, values: Iterable) -> str:
+    """Write ``df`` partitioned by ``column`` and replace the partitions of all ``values`` whole.
 
-    Dynamic partition overwrite makes a rerun of one period replace that
-    period's files whole and leave the other periods untouched.
+    A value without rows leaves an empty partition, so a rerun that yields
+    nothing for a period also removes what an earlier run wrote there. Other
+    partitions are untouched.
     """
+    values = list(values)
+    seen = Observation()
+    counted = df.observe(seen, *[F.count_if(F.col(column) == v).alias(f"n{i}") for i, v in enumerate(values)])
     (
-        df.write.mode("overwrite")
+        counted.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
     )
+    empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for i, v in enumerate(values):
+        if not seen.get[f"n{i}"]:
+            empty.write.mode("overwrite").parquet(f"{path}/{column}={v}")
     return path
 
 
-def write_bundle(tables: Mapping[str, DataFrame], root: str, column: str = "period") -> dict[str, str]:
-    """Write several named results, one dataset per name, each partitioned by ``column``."""
-    root = root.rstrip("/")
-    return {name: write_partitioned(df, f"{root}/{name}", column) for name, df in tables.items()}
+def write_bundle(
+    tables: Mapping[str, DataFrame], root: str, values: Iterable, column: str = "period"
+) -> dict[str, str]:
+    """Write several named results, one dataset per name, replacing the partitions of ``values``."""
+    root, values = root.rstrip("/"), list(values)
+    return {name: write_partitioned(df, f"{root}/{name}", column, values) for name, df in tables.items()}

@@ -8,6 +8,8 @@ filters into it. Column names are kept as exported; ``lowercase_headers``
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -68,20 +70,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def check_stored_schema(spark: SparkSession, path: str, expected: StructType) -> None:
-    """Raise ``SchemaMismatch`` unless the stored Parquet files carry exactly ``expected``.
+    """Raise ``SchemaMismatch`` unless every Parquet file under ``path`` has exactly the columns ``expected``.
 
-    ``mergeSchema`` makes Spark reconcile the footers of every file under
-    ``path``, so one file with an extra, missing or retyped column is caught
-    (incompatible types fail the merge itself). Only footers are read.
+    Each file's own footer is compared, since a merged schema would hide a
+    column that only some files lack. No rows are read; footers are fetched
+    several at a time.
     """
-    try:
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception as exc:  # incompatible footers fail the merge
-        raise SchemaMismatch(f"{path}: cannot reconcile stored schema: {exc}") from exc
-    got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
-    want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-    if sorted(got) != sorted(want):
-        raise SchemaMismatch(f"{path}: stored columns {got} differ from declared {want}")
+    want = sorted((f.name, f.dataType.simpleString()) for f in expected.fields)
+
+    def differs(file: str) -> str | None:
+        got = sorted((f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields)
+        return None if got == want else f"{file}: stored columns {got} differ from declared {want}"
+
+    with ThreadPoolExecutor(16) as pool:
+        for problem in pool.map(differs, spark.read.schema(expected).parquet(path).inputFiles()):
+            if problem:
+                raise SchemaMismatch(problem)
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,10 +3,9 @@
 Planning sheets are exchanged as workbooks. ``ingest_workbooks`` reads a
 whole folder of them as one long table of cells, one row per non-empty
 cell: ``file, sheet, row, col, value`` (``value`` is the stored text; a
-number keeps its stored digits). Files are read with Spark's ``binaryFile``
-source, so a folder of many workbooks is spread over the executors; one
-workbook is never split (a zip archive cannot be read from the middle),
-and a task holds at most ``spark.sql.files.maxPartitionBytes`` of files.
+number keeps its stored digits). Workbooks come as a table of paths and
+bytes, from a folder or from storage, and are parsed on the executors; one
+workbook is never split (a zip archive cannot be read from the middle).
 
 Only stored values are read: the shared string table, inline strings,
 numbers and booleans. Styles, formulas (their cached value is read) and
@@ -23,6 +22,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -45,6 +45,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 _CHUNK = 50_000
 
+UNREADABLE = "#unreadable"
+"""Sheet name of the row that reports a workbook which cannot be read."""
+
 
 def column_number(letters: str) -> int:
     """``A`` -> 1, ``Z`` -> 26, ``AA`` -> 27."""
@@ -90,7 +93,14 @@ def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
 def _cells(z: zipfile.ZipFile, member: str, strings: list[str]) -> Iterator[tuple[int, int, str | None]]:
     """(row, col, value) of every cell holding a value, streaming through the sheet XML."""
     with z.open(member) as fh:
-        for _, el in ET.iterparse(fh):
+        rows = None
+        for event, el in ET.iterparse(fh, events=("start", "end")):
+            if event == "start":
+                if el.tag == f"{_MAIN}sheetData":
+                    rows = el
+                continue
+            if el.tag == f"{_MAIN}row" and rows is not None:
+                rows.clear()  # drops the finished row, so memory does not grow with the sheet
             if el.tag != f"{_MAIN}c":
                 continue
             m = _CELL_REF.fullmatch(el.get("r", ""))
@@ -107,18 +117,24 @@ def _cells(z: zipfile.ZipFile, member: str, strings: list[str]) -> Iterator[tupl
                     value = "TRUE" if value == "1" else "FALSE"
             if m and value is not None:
                 yield int(m.group(2)), column_number(m.group(1)), value
-            el.clear()
 
 
-def workbook_cells(name: str, content: bytes, sheets: frozenset[str] | None = None) -> Iterator[tuple]:
-    """Every stored cell of one workbook as (file, sheet, row, col, value)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
-        for sheet, member in _sheet_parts(z):
-            if sheets is not None and sheet not in sheets:
-                continue
-            for row, col, value in _cells(z, member, strings):
-                yield name, sheet, row, col, value
+def workbook_cells(name: str, content: bytes | None, sheets: frozenset[str] | None = None) -> Iterator[tuple]:
+    """Every stored cell of one workbook as (file, sheet, row, col, value).
+
+    A workbook that cannot be read to its end gives one row that says so, in
+    sheet ``UNREADABLE`` with the reason as value, and none of its cells.
+    """
+    cells: list[tuple] = []
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as z:
+            strings = _shared_strings(z)
+            for sheet, member in _sheet_parts(z):
+                if sheets is None or sheet in sheets:
+                    cells += [(name, sheet, *cell) for cell in _cells(z, member, strings)]
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ET.ParseError) as problem:
+        cells = [(name, UNREADABLE, 0, 0, f"{type(problem).__name__}: {problem}")]
+    yield from cells
 
 
 def _parse_batches(sheets: frozenset[str] | None):
@@ -136,19 +152,21 @@ def _parse_batches(sheets: frozenset[str] | None):
     return parse
 
 
-def ingest_workbooks(
-    spark: SparkSession, folder: str, sheets: list[str] | None = None, file_glob: str = "*.xlsx"
-) -> DataFrame:
-    """Long table of the cells of every workbook under ``folder`` (optionally only ``sheets``)."""
-    files = (
+def read_workbook_files(spark: SparkSession, folder: str, file_glob: str = "*.xlsx") -> DataFrame:
+    """Path and bytes of every workbook under ``folder``."""
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", file_glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path", "content")
     )
+
+
+def ingest_workbooks(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
+    """Long table of the cells of all workbooks in ``files`` (path, content), or only of some ``sheets``."""
     wanted = frozenset(sheets) if sheets else None
-    return files.mapInPandas(_parse_batches(wanted), CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(_parse_batches(wanted), CELL_SCHEMA)
 
 
 def extract_range(cells: DataFrame, sheet: str, a1_range: str, schema: StructType) -> DataFrame:

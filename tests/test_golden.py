@@ -6,11 +6,15 @@ from the formulas by hand (exact fractions where they are not whole).
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from apportion.functions import clean_unit_label, decode_age, decode_sex
 from apportion.operators import allocate, audit, increment, metrics, prepare, split
+from apportion.sources.tables import read_table
+from tests.conftest import data_root
 
 NEED = [
     ("North", "Na", 100.0), ("North", "Nb", 200.0), ("North", "Nc", 500.0), ("North", "Nd", 300.0),
@@ -240,23 +244,30 @@ def test_label_cleaning(spark):
 
 
 def test_recode_is_exact_match(spark):
-    # Made-up place names and aliases: case and accents must match exactly.
-    aliases = spark.createDataFrame(
-        [
-            ("province", "Lorvan", "Lorvan Provincia"), ("province", "Cidade De Lorvan", "Lorvan Cidade"),
-            ("district", "Ilha De Conceição", "Ilha De Concesao"), ("district", "Vetiça", "Vetica"),
-            ("age", "LessThan1", "<1"),
-        ],
-        "field string, alias string, canonical string",
-    )
-    df = spark.createDataFrame(
-        [("Lorvan",), ("Cidade De Lorvan",), ("Cidade de Lorvan",), ("Other",)], "province string"
-    )
-    got = [r[0] for r in prepare.recode(df, "province", aliases, "province").collect()]
-    assert sorted(got) == sorted(["Lorvan Provincia", "Lorvan Cidade", "Cidade de Lorvan", "Other"])
-    d = spark.createDataFrame([("Ilha De Conceição",), ("Vetiça",), ("Ilha De Conceicao",)], "district string")
-    got = sorted(r[0] for r in prepare.recode(d, "district", aliases, "district").collect())
-    assert got == sorted(["Ilha De Concesao", "Vetica", "Ilha De Conceicao"])
+    aliases = read_table(spark, os.path.join(data_root(), "sf0.01"), "label_aliases")
+    given = [r for r in aliases.collect() if r["field"] == "district"]
+    assert given
+    want = []
+    for r in given:
+        want += [(r["alias"], r["canonical"]), (f" {r['alias']}", f" {r['alias']}"), (r["alias"].upper() + "#", r["alias"].upper() + "#")]
+    want.append(("not an alias", "not an alias"))
+    names = spark.createDataFrame([(raw, raw) for raw, _ in want], "raw string, name string")
+    got = prepare.recode(names, "name", aliases, "district").select("raw", "name").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+    # An alias of one field leaves the others alone.
+    got = prepare.recode(names, "name", aliases.filter("field = 'district'"), "province").select("raw", "name").collect()
+    assert all(r["raw"] == r["name"] for r in got)
+
+
+def test_partner_amount_of_a_name_in_two_provinces(spark):
+    branches = spark.createDataFrame([("North", "Twin", 30.0), ("South", "Twin", 10.0), ("South", "Solo", 5.0)],
+                                     "province string, district string, ip_target double")
+    results = spark.createDataFrame([("Twin", "Phase_PEPFAR_1", 1.0), ("Twin", "Phase_PEPFAR_2", 3.0), ("Solo", "Phase_PEPFAR_1", 2.0)],
+                                    "district string, attribute string, value double")
+    got = {(r["district"], r["attribute"]): (r["ip_target"], r["phase_target"])
+           for r in split.split_observed_shares(branches, results).collect()}
+    assert got == {("Twin", "Phase_PEPFAR_1"): (40.0, 10.0), ("Twin", "Phase_PEPFAR_2"): (40.0, 30.0),
+                   ("Solo", "Phase_PEPFAR_1"): (5.0, 5.0)}
 
 
 def test_profile_codes(spark):

@@ -113,10 +113,29 @@ def test_sinks_round_trip(spark):
     write_table(df, f"{out}/csv", "csv")
     back = spark.read.option("header", "true").schema(df.schema).csv(f"{out}/csv")
     _same(back, df)
-    paths = write_bundle({"targets": df, "copy": df}, f"{out}/bundle")
+    paths = write_bundle({"targets": df, "copy": df}, f"{out}/bundle", [1, 2])
     assert set(paths) == {"targets", "copy"}
     # Rewriting only period 1 replaces that period and keeps period 2.
-    write_bundle({"targets": df.filter(F.col("period") == 1).limit(1)}, f"{out}/bundle")
+    write_bundle({"targets": df.filter(F.col("period") == 1).limit(1)}, f"{out}/bundle", [1])
     again = spark.read.parquet(paths["targets"])
     assert again.filter(F.col("period") == 1).count() == 1
     assert again.filter(F.col("period") == 2).count() == 1
+    # A rerun without rows for period 2 leaves none there, and period 1 as it was.
+    write_bundle({"targets": df.limit(0)}, f"{out}/bundle", [2])
+    assert [r["period"] for r in spark.read.parquet(paths["targets"]).collect()] == [1]
+
+
+@pytest.mark.parametrize("change", ["missing", "extra", "retyped"])
+def test_a_feed_file_that_differs_is_rejected(spark, change):
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    path = table_path(folder, "result_reports")
+    reports = read_table(spark, os.path.join(data_root(), "odd"), "result_reports")
+    reports.coalesce(1).write.parquet(path)
+    assert results_feed.result_reports_ingest(spark, folder).count() > 0
+    other = {
+        "missing": reports.drop("Comment"), "extra": reports.withColumn("Note", F.lit("x")),
+        "retyped": reports.withColumn("Site", F.lit(1)),
+    }[change]
+    other.limit(5).coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        results_feed.result_reports_ingest(spark, folder)

@@ -58,7 +58,7 @@ def _nodes(plan):
 
 
 def _executed(df):
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()  # runs this very plan, so adaptive execution leaves its final form
     return df._jdf.queryExecution().executedPlan()
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import zipfile
 
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from apportion.sources.workbooks import column_number, extract_range, ingest_workbooks, parse_range
+from apportion.plans import workbooks
+from apportion.sources.workbooks import UNREADABLE, column_number, extract_range, ingest_workbooks, parse_range, read_workbook_files
+from tests.conftest import data_root
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -96,19 +99,19 @@ def test_range_parsing():
 
 def test_ingest_reads_every_sheet_and_value_kind(spark):
     folder = _folder()
-    cells = ingest_workbooks(spark, folder)
+    cells = ingest_workbooks(read_workbook_files(spark, folder))
     rows = {(os.path.basename(r["file"]), r["sheet"], r["row"], r["col"]): r["value"] for r in cells.collect()}
     assert rows[("one.xlsx", "Need", 4, 1)] == "North"
     assert rows[("one.xlsx", "Need", 5, 3)] == "2.5E2"
     assert rows[("one.xlsx", "Other", 1, 2)] == "TRUE"
     assert rows[("two.xlsx", "Need", 3, 2)] == "PROVINCE "
     assert not any(k[0] == "notes.txt" for k in rows)
-    only = ingest_workbooks(spark, folder, sheets=["Other"]).collect()
+    only = ingest_workbooks(read_workbook_files(spark, folder), sheets=["Other"]).collect()
     assert {r["sheet"] for r in only} == {"Other"} and len(only) == 2
 
 
 def test_extract_range_types_trims_and_matches_headers(spark):
-    cells = ingest_workbooks(spark, _folder())
+    cells = ingest_workbooks(read_workbook_files(spark, _folder()))
     t = extract_range(cells, "Need", "A3:C", SCHEMA)
     assert t.columns == ["file", "row", "Province", "District", "Need"]
     got = sorted(
@@ -134,5 +137,21 @@ def test_repeated_header_names_its_leftmost_column(spark):
         f'<row r="2">{_inline("A2", "West")}{_inline("B2", "Wa")}{_n("C2", "60")}{_n("D2", "999")}</row>'
     )
     _workbook(os.path.join(folder, "dup.xlsx"), {"Need": sheet}, [])
-    t = extract_range(ingest_workbooks(spark, folder), "Need", "A1:D", SCHEMA)
+    t = extract_range(ingest_workbooks(read_workbook_files(spark, folder)), "Need", "A1:D", SCHEMA)
     assert [(r["Province"], r["District"], r["Need"]) for r in t.collect()] == [("West", "Wa", 60.0)]
+
+
+def test_planning_workbooks(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    files = spark.read.parquet(os.path.join(data_dir, "planning_workbooks.parquet"))
+    cells = workbooks.workbook_ingest(spark, data_dir)
+    assert cells.select("file").distinct().count() == files.count()
+    broken = {r["file"] for r in cells.filter(cells["sheet"] == UNREADABLE).collect()}
+    for path, content in files.collect():
+        whole = zipfile.is_zipfile(io.BytesIO(content))
+        assert (path in broken) == (not whole)
+    need = workbooks.extract_sheet_range(spark, data_dir)
+    assert need.select("file").distinct().count() == files.count() - len(broken)
+    assert need.filter("SNU1 is null or SNU2 is null or Age is null or Sex not in ('Female', 'Male')").count() == 0
+    assert need.agg({"row": "min"}).first()[0] == 15
+    assert need.filter("need is not null").count() > 0.9 * need.count()
