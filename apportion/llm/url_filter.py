@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.tables import read
+from apportion.llm.tables import keep, read
 
 # Host and path prefix, and what they decide. A host covers its subdomains; the longest match wins.
 RULES = (
@@ -115,7 +115,7 @@ def filter_urls(urls: DataFrame, url: str = "url", key: str = "page_id", rules=R
     sample = sample.withColumn("_weight", F.when(F.col("_label") == 1, 1 - prior).otherwise(prior))
     trees = GBTClassifier(featuresCol="_features", labelCol="_label", predictionCol="_block", weightCol="_weight",
                           maxIter=10, maxDepth=4, stepSize=0.3, seed=11, checkpointInterval=-1).setProbabilityCol("_p")
-    model = trees.fit(vectors.transform(sample).select("_features", "_label", "_weight"))
+    model = trees.fit(keep(vectors.transform(sample).select("_features", "_label", "_weight")))  # read once per tree level
     scored = model.transform(vectors.transform(ready))
     return judged(scored, F.when(F.col("_block") == 1, "block").otherwise("allow"), vector_to_array("_p")[1])
 
