@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from apportion.operators import allocate, audit, metrics, split
 from apportion.plans.inputs import PlanningInputs
 from apportion.session import fresh_output_dir
-from apportion.sources.sinks import write_partitioned
+from apportion.sources.sinks import write_partitioned, write_table
 
 
 def hold_saturated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +148,27 @@ def allocate_tree(spark: SparkSession, data_dir: str, period: int = 1) -> DataFr
     return PlanningInputs(spark, data_dir).tree(period)
 
 
+def capped_tree(spark: SparkSession, data_dir: str, period: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Branch, phase and age/sex targets under district targets that are capped at need.
+
+    Writes the capped district targets, their splits and the tree, and
+    returns the tree. ``out_dir`` defaults to a fresh folder under the
+    session's checkpoint directory. A table there is replaced.
+    """
+    x = PlanningInputs(spark, data_dir)
+    out = (out_dir or fresh_output_dir(spark, "capped-tree")).rstrip("/")
+    capped = allocate.allocate_capped_iterative(x.units, x.parents, f"target{period}")
+    t = spark.read.parquet(write_table(capped, f"{out}/district_targets"))
+    fixed = split.split_fixed_shares(t, x.shares)
+    strata = split.split_parent_profile(t, x.profile)
+    write_table(fixed, f"{out}/partner")
+    write_table(split.split_observed_shares(fixed, x.phase_results), f"{out}/phase")
+    write_table(strata, f"{out}/agesex")
+    return spark.read.parquet(
+        write_table(split.allocate_tree(t, x.branch_shares, x.phase_weights, strata), f"{out}/tree")
+    )
+
+
 def tree_rollup(spark: SparkSession, data_dir: str, period: int = 1) -> DataFrame:
     """Tree final targets per province, branch, age and sex."""
     return metrics.tree_rollup(PlanningInputs(spark, data_dir).tree(period))

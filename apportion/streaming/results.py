@@ -37,9 +37,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from apportion.operators import feed
+from apportion.session import RECOMMENDED_CONF
 from apportion.sources.folders import committed_numbers
 from apportion.sources.tables import TABLE_SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 RESULT_COLUMNS = ("district", "attribute", "value", "n_reports", "n_sites", "last_reported_at")
 VERSION_COLUMNS = ("reported_at", "district", "site", "attribute", "value")
 
@@ -105,6 +108,8 @@ def start_results_stream(
     ``available_now`` processes what is there in one or more batches and
     stops; otherwise the query keeps running and picks up new files.
     """
+    # One version per report is kept for good, so the state belongs on disk, not in executor memory.
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     reader = spark.readStream.schema(TABLE_SCHEMAS["result_reports"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

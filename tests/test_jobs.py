@@ -139,3 +139,24 @@ def test_a_feed_file_that_differs_is_rejected(spark, change):
     other.limit(5).coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch):
         results_feed.result_reports_ingest(spark, folder)
+
+
+@pytest.mark.parametrize("period", [1, 2])
+def test_tree_on_capped_targets(spark, period):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="capped-", dir="/tmp")
+    tree = gross.capped_tree(spark, data_dir, period, out)
+    targets = spark.read.parquet(f"{out}/district_targets")
+    if period == 1:
+        _same(targets, gross.iterative_capped_allocation(spark, data_dir))
+    assert targets.filter("status <> 'held' and target > need + 1e-6").count() == 0
+    # The capped targets carry through to every row of the tree.
+    known = targets.select("province", "district", F.col("target").alias("want"))
+    rows = tree.filter("province is not null").join(known, ["province", "district"], "left")
+    assert rows.count() > 0 and rows.filter("not new_target <=> want").count() == 0
+    # Provinces in which nobody is capped have the rows of the plain tree.
+    capped = targets.filter("status = 'capped'").select("province").distinct()
+    assert capped.count() > 0
+    plain = gross.allocate_tree(spark, data_dir, period)
+    _same(tree.filter("province is not null").join(capped, "province", "anti").select(*tree.columns),
+          plain.filter("province is not null").join(capped, "province", "anti").select(*tree.columns))
