@@ -126,21 +126,27 @@ def reconcile_splits(
 
 
 def weight_sums(tree: DataFrame) -> DataFrame:
-    """Per (level, district): strict sum of the level's weights over its distinct rows."""
+    """Per (level, district): strict sum of the level's weights over its distinct rows.
+
+    Every tree row gives one row per level, null in the columns that the level
+    does not tell apart, so the tree is built once and made distinct once.
+    """
     levels = (
-        ("ip", ["district", "ip_type"], "ip_weight"),
-        ("phase", ["district", "ip_type", "attribute"], "phase_weight"),
-        ("agesex", ["district", "attribute", "ip_type", "age", "sex"], "agesex_weight"),
+        ("ip", ("ip_type",), "ip_weight"),
+        ("phase", ("ip_type", "attribute"), "phase_weight"),
+        ("agesex", ("ip_type", "attribute", "age", "sex"), "agesex_weight"),
     )
-    outs = []
-    for level, keys, weight in levels:
-        d = tree.select(*keys, weight).distinct()
-        outs.append(
-            d.groupBy("district").agg(
-                sum_strict(weight).alias("total"), F.count(F.lit(1)).alias("n_terms")
-            ).select(F.lit(level).alias("level"), "district", "total", "n_terms")
+    keys = levels[-1][1]
+    of_level = [
+        F.struct(
+            F.lit(level).alias("level"),
+            *[(F.col(k) if k in own else F.lit(None).cast("string")).alias(k) for k in keys],
+            F.col(weight).alias("weight"),
         )
-    return outs[0].unionByName(outs[1]).unionByName(outs[2])
+        for level, own, weight in levels
+    ]
+    terms = tree.select("district", F.explode(F.array(*of_level)).alias("t")).select("district", "t.*").distinct()
+    return terms.groupBy("level", "district").agg(sum_strict("weight").alias("total"), F.count(F.lit(1)).alias("n_terms"))
 
 
 def key_coverage(master: DataFrame, sources: DataFrame, carried: Sequence[tuple[str, str]]) -> DataFrame:

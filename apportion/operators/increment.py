@@ -46,11 +46,12 @@ def stratum_increment_weights(cells: DataFrame, stratum_targets: DataFrame) -> D
     )
 
 
-def interim_stratum_targets(weights: DataFrame, cell_baseline: DataFrame) -> DataFrame:
-    """Period-1 stratum targets that follow period 2's mix of increments.
+def stratum_plan(weights: DataFrame, cell_baseline: DataFrame) -> DataFrame:
+    """Both periods' stratum targets and increments, one row per stratum.
 
-    The province's period-1 total sums the earlier targets of *all* its
-    baseline cells; its base result sums only the strata that were kept.
+    Period 1 follows period 2's mix of increments. The province's period-1
+    total sums the earlier targets of *all* its baseline cells; its base
+    result sums only the strata that were kept.
     """
     pt1 = cell_baseline.groupBy("province").agg(sum0("earlier_target").alias("province_target1"))
     pr = weights.groupBy("province").agg(sum0("stratum_result").alias("province_result"))
@@ -58,27 +59,24 @@ def interim_stratum_targets(weights: DataFrame, cell_baseline: DataFrame) -> Dat
     inc1 = (F.col("province_target1") - F.col("province_result")) * F.col("weight")
     return j.select(
         *STRATUM,
+        "stratum_result",
         "province_target1",
         "province_result",
-        inc1.alias("increment1"),
-        (inc1 + F.col("stratum_result")).alias("target1"),
+        inc1.alias("increment1_stratum"),
+        (inc1 + F.col("stratum_result")).alias("target1_stratum"),
+        F.col("increment2").alias("increment2_stratum"),
+        F.col("target2").alias("target2_stratum"),
     )
 
 
-def stratum_plan(weights: DataFrame, interim: DataFrame) -> DataFrame:
-    """Both periods' stratum targets and increments, one row per stratum."""
-    return weights.select(
+def interim_stratum_targets(plan: DataFrame) -> DataFrame:
+    """The period-1 side of a stratum plan."""
+    return plan.select(
         *STRATUM,
-        "stratum_result",
-        F.col("target2").alias("target2_stratum"),
-        F.col("increment2").alias("increment2_stratum"),
-    ).join(
-        interim.select(
-            *STRATUM,
-            F.col("target1").alias("target1_stratum"),
-            F.col("increment1").alias("increment1_stratum"),
-        ),
-        STRATUM,
+        "province_target1",
+        "province_result",
+        F.col("increment1_stratum").alias("increment1"),
+        F.col("target1_stratum").alias("target1"),
     )
 
 

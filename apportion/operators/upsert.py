@@ -1,87 +1,97 @@
 """A reports table keyed by ``report_id`` that keeps the latest version of each report.
 
-Each merge reads the current generation, folds a batch of feed rows into
-it and writes the result as the next generation (``gen=<n>``); readers
-take the highest committed generation, found by listing folder names
-(no data file of older generations is read). A generation counts only
-once Spark's commit protocol has written its ``_SUCCESS`` marker, so a
-failed merge leaves the previous generation current, and rerunning it is
-safe. Merging is idempotent: folding a batch that is already in the table
-changes nothing, because the latest version per report and the set of
-versions seen are both unions.
-
-Only the per-report fold shuffles (on ``report_id``, a key that never
-concentrates). Of the generations one ``ReportsTable`` object wrote, the
-newest ``keep`` stay and older ones are removed; generations written by
-earlier runs are left to the table's owner.
+A merge folds its batch of feed rows to one row per report and appends it
+as the next folder (``merge=<n>``); nothing already stored is read or
+rewritten. Readers fold the stored folders by ``report_id``: the latest
+version wins, and the version times seen are united. Both are the same
+whatever the order, so batches may arrive late, out of order or twice.
+
+``compact`` folds what is stored into one folder (``compacted=<n>``, standing
+for all merges up to ``n``), so that readers do not have to. Run it as often
+as reading needs it, for instance nightly. A folder counts only once Spark's
+commit protocol has written its ``_SUCCESS`` marker: a failed merge or
+compaction leaves the table as it was, and rerunning it is safe.
+
+Folds shuffle on ``report_id``, a key that never concentrates. One writer at
+a time may merge or compact.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.operators.feed import feed
-from apportion.sources.folders import committed_numbers
+from apportion.sources.folders import committed_numbers, remove_folder
 
 REPORT_COLUMNS = ("district", "site", "attribute", "value", "reported_at", "comment")
 
 
+def _fold(rows: DataFrame) -> DataFrame:
+    """One row per report: its latest version and the times of all versions seen."""
+    version = F.struct("reported_at", *[c for c in REPORT_COLUMNS if c != "reported_at"])
+    folded = rows.groupBy("report_id").agg(
+        F.max(version).alias("v"),
+        # collect_set drops repeated copies on the map side, so a report that arrives as
+        # many identical rows still sends one small array per task.
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("version_times")))).alias("version_times"),
+    )
+    return folded.select("report_id", *[F.col(f"v.{c}").alias(c) for c in REPORT_COLUMNS], "version_times")
+
+
 class ReportsTable:
-    """Latest version per report, stored as Parquet generations under ``path``."""
+    """Latest version per report, stored as Parquet folders under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keep = keep
-        self.written: list[int] = []
+        self.written: dict[str, int] = {}
 
-    def _remove(self, gen: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/gen={gen}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    def _stored(self) -> dict[str, int]:
+        """Folders that make up the table: the newest compaction and the merges after it."""
+        compacted = committed_numbers(self.spark, self.path, "compacted")[-1:]
+        upto = compacted[0] if compacted else 0
+        merges = [n for n in committed_numbers(self.spark, self.path, "merge") if n > upto]
+        return {f"{self.path}/compacted={n}": n for n in compacted} | {f"{self.path}/merge={n}": n for n in merges}
 
-    def _latest_generation(self) -> tuple[int, DataFrame | None]:
-        gens = committed_numbers(self.spark, self.path, "gen")
-        if not gens:
-            return 0, None
-        n = gens[-1]
-        return n, self.spark.read.parquet(f"{self.path}/gen={n}")
+    def _write(self, rows: DataFrame, folder: str, n: int) -> None:
+        rows.write.mode("overwrite").parquet(folder)
+        self.written[folder] = n
 
     def merge(self, batch: DataFrame) -> int:
-        """Fold raw feed rows into the table; returns the new generation number."""
-        n, current = self._latest_generation()
-        b = feed(batch).select(
-            "report_id",
-            F.struct("reported_at", *[c for c in REPORT_COLUMNS if c != "reported_at"]).alias("v"),
-            F.array(F.col("reported_at")).alias("version_times"),
-        )
-        if current is not None:
-            cur = current.select(
-                "report_id",
-                F.struct("reported_at", *[c for c in REPORT_COLUMNS if c != "reported_at"]).alias("v"),
-                "version_times",
-            )
-            b = cur.unionByName(b)
-        folded = b.groupBy("report_id").agg(
-            F.max("v").alias("v"),
-            # collect_set drops repeated copies on the map side, so a report that arrives as
-            # many identical rows still sends one small array per task.
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("version_times")))).alias("version_times"),
-        )
-        out = folded.select("report_id", *[F.col(f"v.{c}").alias(c) for c in REPORT_COLUMNS], "version_times")
-        out.write.mode("overwrite").parquet(f"{self.path}/gen={n + 1}")
-        self.written.append(n + 1)
-        while len(self.written) > self.keep:
-            self._remove(self.written.pop(0))
-        return n + 1
+        """Append raw feed rows as the next merge; returns its number."""
+        n = max(self._stored().values(), default=0) + 1
+        rows = feed(batch).select("report_id", *REPORT_COLUMNS, F.array("reported_at").alias("version_times"))
+        self._write(_fold(rows), f"{self.path}/merge={n}", n)
+        return n
+
+    def compact(self) -> None:
+        """Fold the stored folders into one.
+
+        Folders that this object wrote and that the new one stands for are
+        removed; those of earlier runs are left to the table's owner.
+        """
+        stored = self._stored()
+        if len(stored) < 2:
+            return
+        n = max(stored.values())
+        self._write(self._rows(stored), f"{self.path}/compacted={n}", n)
+        for folder in [f for f in self.written if f in stored]:
+            remove_folder(self.spark, folder)
+            del self.written[folder]
+
+    def _rows(self, stored: dict[str, int]) -> DataFrame:
+        parts = [self.spark.read.parquet(folder) for folder in stored]
+        return parts[0] if len(parts) == 1 else _fold(reduce(DataFrame.unionByName, parts))
 
     def read(self) -> DataFrame:
         """Current rows: one per report, with the number of distinct versions seen."""
-        _, current = self._latest_generation()
-        if current is None:
-            raise ValueError(f"reports table at {self.path} has no generation yet")
-        return current.select(
+        stored = self._stored()
+        if not stored:
+            raise ValueError(f"reports table at {self.path} has no merge yet")
+        return self._rows(stored).select(
             "report_id",
             *REPORT_COLUMNS[:-2],
             "reported_at",

@@ -21,7 +21,7 @@ def stratum_increment_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interim_stratum_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period-1 stratum targets following period 2's mix of increments."""
-    return PlanningInputs(spark, data_dir).interim_strata
+    return increment.interim_stratum_targets(PlanningInputs(spark, data_dir).stratum_plan)
 
 
 def allocate_increment(spark: SparkSession, data_dir: str) -> DataFrame:

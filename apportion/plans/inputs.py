@@ -177,9 +177,8 @@ class PlanningInputs:
         return increment.stratum_increment_weights(self.cells, self.stratum_targets)
 
     @cached_property
-    def interim_strata(self) -> DataFrame:
-        return increment.interim_stratum_targets(self.stratum_weights, self.cell_baseline)
+    def stratum_plan(self) -> DataFrame:
+        return increment.stratum_plan(self.stratum_weights, self.cell_baseline)
 
     def cell_targets(self, keep_saturated: bool = False) -> DataFrame:
-        plan = increment.stratum_plan(self.stratum_weights, self.interim_strata)
-        return increment.allocate_increment(self.cells, plan, keep_saturated)
+        return increment.allocate_increment(self.cells, self.stratum_plan, keep_saturated)

@@ -2,32 +2,28 @@
 
 The feed arrives as files of report rows. A report may be resubmitted
 under the same ``report_id`` with a later ``Reported_At`` (the later one
-counts), and files may repeat rows.
-
-The job is one Structured Streaming query:
-
-1. **Latest version per report** is a streaming aggregation,
-   ``groupBy(report_id).agg(max(struct(reported_at, ...)))``. Spark keeps
-   it in the query's state store (one small row per report, partitioned by
-   ``report_id``, so a district holding a large share of the feed spreads
-   over every partition) and checkpoints it with the source offsets at
-   every batch. Repeats and older versions arriving late do not change the
-   maximum; a newer version replaces the older one whatever batch it comes
-   in.
-2. **The results table** is refreshed by ``foreachBatch`` from the
-   aggregation's complete output after each batch: current results per
-   (district, attribute), aggregated partially on every partition before a
-   shuffle on the (small) result key, and written as
-   ``results/batch_id=<k>``.
-
-Restarts: progress and state are in the checkpoint. A batch that is
-replayed after a failure sees the same input and the same state version,
-so it rewrites its own results folder with the same rows: nothing is lost
-or counted twice. Readers take the newest batch whose write committed.
-
-``apportion.session.configure`` selects the RocksDB state store provider,
-which keeps the per-report state on local disk instead of executor memory;
-a checkpoint must keep the provider it was first run with.
+counts, even if it names another district or phase), and files may repeat
+rows.
+
+The job is one Structured Streaming query whose work per batch depends on
+the reports that changed and the (district, phase) groups they touch:
+
+1. **State per report** is a streaming aggregation in update mode: the latest
+   version and every group that the report has ever named, almost always one.
+   Only the batch's own reports come out of it. Spark checkpoints the state
+   with the source offsets. It is partitioned by ``report_id``, so a district
+   with a large share of the feed spreads over every partition.
+2. **Versions** (``versions/batch_id=<k>``) are appended by each batch: a
+   changed report's latest version, once for each of its groups, in the bucket
+   of that group.
+3. **Results** (``results/batch_id=<k>``) are appended for the touched groups
+   alone, each recomputed from the versions in its bucket. A group that a
+   report has left sees there that the newest version is no longer its own.
+   A group without reports is written with a count of 0.
+
+Readers take each group's newest result. A batch that is replayed after a
+failure sees the same input and state, and rewrites its own two folders with
+the same rows: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -36,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from apportion.functions import count_where, sum0
 from apportion.operators import feed
 from apportion.session import RECOMMENDED_CONF
 from apportion.sources.folders import committed_numbers
@@ -44,53 +41,64 @@ from apportion.sources.tables import TABLE_SCHEMAS
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 RESULT_COLUMNS = ("district", "attribute", "value", "n_reports", "n_sites", "last_reported_at")
-VERSION_COLUMNS = ("reported_at", "district", "site", "attribute", "value")
-
-
-def latest_versions(reports: DataFrame) -> DataFrame:
-    """Latest version per report as an aggregation (works on streams and batches alike)."""
-    r = feed.feed(reports)
-    return r.groupBy("report_id").agg(F.max(F.struct(*VERSION_COLUMNS)).alias("v"))
-
-
-def results_from_versions(latest: DataFrame) -> DataFrame:
-    """Current results per (district, attribute) from the latest version of every report."""
-    current = latest.select("report_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS])
-    return feed.district_results(current).select(*RESULT_COLUMNS)
+BUCKETS = 64
+"""Folders that groups are spread over. A table must keep the number it was begun with."""
+
+VERSIONS = (
+    "report_id long, in_district string, in_attribute string, v struct<reported_at: timestamp, district: string,"
+    " site: string, attribute: string, value: double>, batch_id int, bucket int"
+)
+RESULTS = (
+    "district string, attribute string, value double, n_reports long, n_sites long, last_reported_at timestamp,"
+    " batch_id int"
+)
+
+
+def report_states(reports: DataFrame) -> DataFrame:
+    """Per report its latest version and every (district, attribute) it has named."""
+    return feed.feed(reports).groupBy("report_id").agg(
+        F.max(F.struct("reported_at", "district", "site", "attribute", "value")).alias("v"),
+        F.collect_set(F.struct("district", "attribute")).alias("groups"),
+    )
 
 
-def committed_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids under ``folder`` (``batch_id=<k>`` subfolders) whose write committed."""
-    return committed_numbers(spark, folder, "batch_id")
+def group_results(versions: DataFrame) -> DataFrame:
+    """Current results of every group in ``versions``, from the newest version of each report there."""
+    newest = versions.groupBy("in_district", "in_attribute", "report_id").agg(F.max("v").alias("v"))
+    here = F.col("v.district").eqNullSafe(F.col("in_district")) & F.col("v.attribute").eqNullSafe(F.col("in_attribute"))
+    return newest.groupBy(F.col("in_district").alias("district"), F.col("in_attribute").alias("attribute")).agg(
+        sum0(F.when(here, F.col("v.value"))).alias("value"),
+        count_where(here).alias("n_reports"),
+        F.countDistinct(F.when(here, F.col("v.site"))).alias("n_sites"),
+        F.max(F.when(here, F.col("v.reported_at"))).alias("last_reported_at"),
+    )
 
 
 class ResultsSink:
-    """``foreachBatch`` target: rewrite the results table from the latest report versions.
+    """``foreachBatch`` target: append the changed versions, then the results of the groups they touch."""
 
-    Of the results folders this sink wrote itself, the newest ``keep``
-    stay; older ones are removed once a newer batch has committed, so a
-    long-running stream does not accumulate copies. Folders from earlier
-    runs are left alone.
-    """
-
-    def __init__(self, spark: SparkSession, out_dir: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.out = out_dir.rstrip("/")
-        self.keep = keep
-        self.written: list[int] = []
-
-    def _remove(self, batch_id: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.out}/results/batch_id={batch_id}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    def __call__(self, latest: DataFrame, batch_id: int) -> None:
-        results = results_from_versions(latest)
-        results.write.mode("overwrite").parquet(f"{self.out}/results/batch_id={batch_id}")
-        if batch_id not in self.written:
-            self.written.append(batch_id)
-        while len(self.written) > self.keep:
-            self._remove(self.written.pop(0))
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        placed = changed.select("report_id", "v", F.explode("groups").alias("g")).select(
+            "report_id", F.col("g.district").alias("in_district"), F.col("g.attribute").alias("in_attribute"), "v",
+            F.pmod(F.xxhash64("g.district", "g.attribute"), F.lit(BUCKETS)).cast("int").alias("bucket"),
+        )
+        # Few files per bucket, yet a bucket with much of the batch is split over tasks.
+        (placed.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("bucket").parquet(f"{self.out}/versions/batch_id={batch_id}"))
+
+        versions = self.spark.read.schema(VERSIONS).parquet(f"{self.out}/versions")
+        group = ["in_district", "in_attribute"]
+        touched = versions.where(F.col("batch_id") == batch_id).select("bucket", *group).distinct()
+        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]  # BUCKETS at most
+        t = touched.toDF("_bucket", "_district", "_attribute")
+        history = versions.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id)).join(
+            t, (F.col("bucket") == t["_bucket"]) & F.col("in_district").eqNullSafe(t["_district"])
+            & F.col("in_attribute").eqNullSafe(t["_attribute"]), "left_semi")
+        group_results(history).write.mode("overwrite").parquet(f"{self.out}/results/batch_id={batch_id}")
 
 
 def start_results_stream(
@@ -116,8 +124,8 @@ def start_results_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     writer = (
-        latest_versions(reader.parquet(source))
-        .writeStream.outputMode("complete")
+        report_states(reader.parquet(source))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(ResultsSink(spark, out_dir))
     )
@@ -125,10 +133,18 @@ def start_results_stream(
     return writer.start()
 
 
-def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest committed results table of a results stream."""
-    root = out_dir.rstrip("/")
-    done = committed_batches(spark, f"{root}/results")
+def result_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every result that a committed batch wrote, with its ``batch_id``."""
+    folder = f"{out_dir.rstrip('/')}/results"
+    done = committed_numbers(spark, folder, "batch_id")
     if not done:
         raise ValueError(f"no committed results under {out_dir}")
-    return spark.read.parquet(f"{root}/results/batch_id={done[-1]}").select(*RESULT_COLUMNS)
+    return spark.read.schema(RESULTS).parquet(folder).where(F.col("batch_id") <= done[-1])
+
+
+def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest result of every group that has reports."""
+    rest = [c for c in RESULT_COLUMNS if c not in ("district", "attribute")]
+    newest = result_changes(spark, out_dir).groupBy("district", "attribute").agg(
+        F.max(F.struct("batch_id", *rest)).alias("r"))
+    return newest.where("r.n_reports > 0").select("district", "attribute", *[F.col(f"r.{c}").alias(c) for c in rest])

@@ -196,8 +196,8 @@ def _model2(spark, keep_saturated=False):
     targets = spark.createDataFrame(STRATA, "province string, age string, sex string, target2 double")
     cells = increment.join_cells(need, base)
     weights = increment.stratum_increment_weights(cells, targets)
-    interim = increment.interim_stratum_targets(weights, base)
-    return weights, interim, increment.allocate_increment(cells, increment.stratum_plan(weights, interim), keep_saturated)
+    plan = increment.stratum_plan(weights, base)
+    return weights, increment.interim_stratum_targets(plan), increment.allocate_increment(cells, plan, keep_saturated)
 
 
 def test_model2_strata(spark):

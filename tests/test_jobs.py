@@ -104,6 +104,24 @@ def test_upsert_is_order_free_and_idempotent(spark):
     _same(forward.read(), shuffled.read())
     _same(forward.read(), results_feed.report_upsert(spark, os.path.join(data_root(), "odd")))
 
+    # Compaction changes where the rows are stored, not what they say, and merging goes on after it.
+    before = [tuple(r) for r in shuffled.read().collect()]
+    shuffled.compact()
+    assert [f for f in os.listdir(shuffled.path) if "=" in f] == ["compacted=5"]
+    assert diff_rows([tuple(r) for r in shuffled.read().collect()], before) is None
+    shuffled.merge(batches[1])
+    assert diff_rows([tuple(r) for r in shuffled.read().collect()], before) is None
+
+
+def test_a_merge_writes_only_its_batch(spark):
+    reports = read_table(spark, os.path.join(data_root(), "odd"), "result_reports")
+    table = ReportsTable(spark, tempfile.mkdtemp(prefix="reports-", dir="/tmp"))
+    table.merge(reports)
+    one = reports.where("report_id is not null").limit(1).collect()
+    n = table.merge(spark.createDataFrame(one, reports.schema))
+    assert spark.read.parquet(f"{table.path}/merge={n}").count() == 1
+    assert table.read().count() == reports.select("report_id").distinct().count()
+
 
 def test_sinks_round_trip(spark):
     out = tempfile.mkdtemp(prefix="sinks-", dir="/tmp")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 
 from apportion.operators import feed
 from apportion.plans import results_feed
-from apportion.sources.tables import read_table
-from apportion.streaming.results import committed_batches, current_results, start_results_stream
+from apportion.sources.tables import TABLE_SCHEMAS, read_table
+from apportion.streaming.results import current_results, result_changes, start_results_stream
 from tests.compare import diff_rows
 from tests.conftest import data_root
 
@@ -52,8 +53,6 @@ def test_stream_with_restarts_matches_batch(spark):
     # A restart with nothing new changes nothing.
     start_results_stream(spark, source, out, checkpoint, files_per_batch=2).awaitTermination()
 
-    # Each run keeps only its own two newest results folders.
-    assert len(committed_batches(spark, os.path.join(out, "results"))) <= 4
     got = [tuple(r) for r in current_results(spark, out).collect()]
     reports = read_table(spark, os.path.join(data_root(), "odd"), "result_reports")
     want = [tuple(r) for r in feed.district_results(feed.current_reports(reports)).select(
@@ -72,3 +71,39 @@ def test_stream_reads_a_feed_stored_as_a_dataset_folder(spark):
     want = [tuple(r) for r in results_feed.result_reports_ingest(spark, os.path.join(data_root(), "odd")).collect()]
     problem = diff_rows(got, want)
     assert problem is None, problem
+
+
+def _row(report, district, site, value, day):
+    return report, district, site, "ARV PEPFAR", value, datetime(2019, 10, day, tzinfo=timezone.utc), None
+
+
+def test_a_batch_rewrites_only_the_groups_it_touches(spark):
+    # Reports and districts made up for the test.
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    source, out, checkpoint = (os.path.join(run, x) for x in ("feed", "out", "checkpoint"))
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, TABLE_SCHEMAS["result_reports"]).coalesce(1).write.mode("append").parquet(source)
+        start_results_stream(spark, source, out, checkpoint).awaitTermination()
+        changes = [(r["batch_id"], r["district"]) for r in result_changes(spark, out).collect()]
+        last = max(b for b, _ in changes)
+        now = {r["district"]: (r["value"], r["n_reports"], r["n_sites"]) for r in current_results(spark, out).collect()}
+        return {d for b, d in changes if b == last}, now
+
+    touched, now = deliver(_row(1, "A", "s1", 5.0, 1), _row(2, "A", "s2", 7.0, 1), _row(3, "B", "s3", 1.0, 1),
+                           _row(4, None, "s4", None, 1), _row(5, "C", "s5", 2.0, 1))
+    assert touched == {"A", "B", "C", None}
+    assert now == {"A": (12.0, 2, 2), "B": (1.0, 1, 1), "C": (2.0, 1, 1), None: (0.0, 1, 1)}
+
+    # A newer version counts instead of the old one; an older one changes nothing.
+    touched, now = deliver(_row(1, "A", "s1", 6.0, 9), _row(1, "A", "s1", 50.0, 2))
+    assert touched == {"A"} and now["A"] == (13.0, 2, 2) and now["B"] == (1.0, 1, 1)
+
+    # A report moves: its old district loses it, and one left without reports disappears.
+    touched, now = deliver(_row(5, "B", "s5", 3.0, 8))
+    assert touched == {"B", "C"}
+    assert now["B"] == (4.0, 2, 2) and "C" not in now
+
+    # An old version from the former district, delivered again, does not bring it back.
+    _, now = deliver(_row(5, "C", "s5", 2.0, 1))
+    assert now["B"] == (4.0, 2, 2) and "C" not in now
