@@ -10,10 +10,11 @@ unit table, the phase split, the branch weights and the tree), and each
 use prunes and filters them differently, so Spark cannot reuse one shuffle
 for all of them. The result feed is by far the largest input, so its
 roll-up (current results per district and phase) is computed once per run
-on first use, written as Parquet to a fresh folder under the session's
-checkpoint folder (a shared file system) and read back: the feed is
-scanned and deduplicated once per job, whatever uses its results, and a
-lost executor costs a re-read of a small table. The sheets are an order of
+on first use and checkpointed to the session's checkpoint folder (a shared
+file system): the feed is scanned and deduplicated once per job, whatever
+uses its results, and a lost executor costs a re-read of a small table.
+Spark removes the files once nothing refers to the roll-up, if
+``spark.cleaner.referenceTracking.cleanCheckpoints`` is on. The sheets are an order of
 magnitude smaller and stay lazy, so independent branches of a plan still
 run concurrently. Pass ``keep=False`` for purely lazy plans.
 """
@@ -25,7 +26,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from apportion.operators import allocate, feed, increment, prepare, split
-from apportion.session import fresh_output_dir
+from apportion.session import checkpoint_root
 from apportion.sources.tables import read_table
 
 
@@ -37,17 +38,12 @@ class PlanningInputs:
         self.data_dir = data_dir
         self.keep = keep
 
-    @cached_property
-    def _run_dir(self) -> str:
-        return fresh_output_dir(self.spark, "inputs")
-
-    def _kept(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` computed once, written as Parquet under this run's folder and read back."""
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """``df`` computed once and read back from the session's checkpoint folder."""
         if not self.keep:
             return df
-        path = f"{self._run_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        checkpoint_root(self.spark)
+        return df.checkpoint()
 
     def raw(self, name: str) -> DataFrame:
         """One input table as stored, under its declared schema."""
@@ -120,8 +116,7 @@ class PlanningInputs:
         Computed on first use and kept (see the module docstring).
         """
         return self._kept(
-            feed.phase_results(feed.current_reports(self.reports, ("district", "attribute", "value"))),
-            "phase_results",
+            feed.phase_results(feed.current_reports(self.reports, ("district", "attribute", "value")))
         )
 
     # Model 1 ------------------------------------------------------------
