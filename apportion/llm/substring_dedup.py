@@ -3,9 +3,9 @@
 The corpus is its own reference. It is cut into passages, and every passage is indexed in the reference
 block that its anchor belongs to. The anchor is the smallest hash among the short word runs inside a
 window, so equal windows have equal anchors and meet in the same block, wherever they come from. There a
-text's passages are parsed: a factor is a longest run of words that the block also holds elsewhere, and
-one of at least a window's length is a duplicate span. Factors are cut where passages and sources
-change, so the windows across such cuts are looked up on their own; none is missed.
+text's passages are parsed into factors: runs of words, of a window's length or more, that are copied from
+one other place of the block. They are the duplicate spans. Where a factor ends, the windows across its
+boundary are looked up too, so none is missed.
 """
 
 from __future__ import annotations
@@ -123,6 +123,26 @@ def _passages(ids: np.ndarray, texts: pa.Array, n_blocks: int, window: int) -> I
 SPAN = np.dtype([("id", np.int64), ("start", np.int32), ("end", np.int32)])
 
 
+def _factors(windows: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last window of every factor of a block's passages. `passage` numbers the passage of each window.
+
+    A window is copied from its last occurrence before it in the block, or from the next one if it is the
+    first. A factor goes on as long as the place it is copied from does. The next factor is looked for from
+    the very next window, so windows across the boundary between two factors are checked like any other.
+    """
+    order = np.argsort(windows, kind="stable")
+    same = windows[order[1:]] == windows[order[:-1]]
+    source = np.full(len(windows), -1)
+    source[order[:-1][same]] = order[1:][same]
+    source[order[1:][same]] = order[:-1][same]
+    at = np.flatnonzero(source >= 0)
+    source = source[at]
+    goes_on = ((np.diff(at) == 1) & (np.diff(source) == 1)
+               & (passage[at[1:]] == passage[at[:-1]]) & (passage[source[1:]] == passage[source[:-1]]))
+    edges = np.flatnonzero(~goes_on)
+    return at[np.append(0, edges + 1)[: len(at)]], at[np.append(edges, len(at) - 1)[: len(at)]]
+
+
 def _parse_block(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """Factor every passage of a reference block against the block; return the duplicate spans by text."""
     known = [np.frombuffer(x, SPAN) for x in rows["spans"] if x is not None]
@@ -131,15 +151,12 @@ def _parse_block(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     if len(indexed):
         ids, start, size, windows = (np.frombuffer(b"".join(indexed[c]), t) for c, t in (
             ("id", np.int64), ("start", np.int32), ("size", np.uint32), ("windows", np.uint64)))
-        order = np.argsort(windows)
-        same = windows[order[1:]] == windows[order[:-1]]
-        found = np.zeros(len(windows), bool)
-        found[order[1:]] |= same
-        found[order[:-1]] |= same
-        passage = np.repeat(np.arange(len(size)), size)[found]
-        place = np.flatnonzero(found) - np.append(0, np.cumsum(size.astype(np.int64))[:-1])[passage] + start[passage]
-        more = np.zeros(len(place), SPAN)
-        more["id"], more["start"], more["end"] = ids[passage], place, place + window
+        passage = np.repeat(np.arange(len(size)), size)
+        first, last = _factors(windows, passage)
+        of = passage[first]
+        shift = start[of] - (np.cumsum(size.astype(np.int64)) - size)[of]
+        more = np.zeros(len(first), SPAN)
+        more["id"], more["start"], more["end"] = ids[of], first + shift, last + shift + window
         spans = np.concatenate([spans, more])
     if not len(spans):
         return pd.DataFrame({"__text": pd.Series(dtype="int64"), "__spans": pd.Series(dtype=object)})

@@ -141,6 +141,18 @@ def test_repeated_passages(docs, texts, window):
             assert row.text == texts[i]
 
 
+def test_factors_cover_every_window_found_elsewhere():
+    random = np.random.default_rng(1)
+    for n in (0, 1, *random.integers(2, 40, 300)):
+        windows = random.integers(0, random.integers(1, 30), n).astype(np.uint64)
+        passage = np.sort(random.integers(0, 5, n))
+        covered = [i for a, b in zip(*substring_dedup._factors(windows, passage)) for i in range(a, b + 1)]
+        assert covered == [i for i in range(n) if (windows == windows[i]).sum() > 1]
+    # Two equal passages are one factor each.
+    first, last = substring_dedup._factors(np.tile(np.arange(5, dtype=np.uint64), 2), np.repeat([0, 1], 5))
+    assert (first.tolist(), last.tolist()) == ([0, 5], [4, 9])
+
+
 @pytest.mark.parametrize("words,tile", [(2, 4096), (5, 4096), (2, 8)])
 def test_components_of_near_duplicates(docs, texts, words, tile, monkeypatch):
     monkeypatch.setattr(near_dedup, "BUCKET_TEXTS", tile)
