@@ -71,7 +71,8 @@ class ReportsTable:
         """Fold the stored folders into one.
 
         Folders that this object wrote and that the new one stands for are
-        removed; those of earlier runs are left to the table's owner.
+        removed; those of earlier runs are left to the table's owner. A reader
+        that began before may miss the removed ones, so compact when none is at work.
         """
         stored = self._stored()
         if len(stored) < 2:
