@@ -209,6 +209,24 @@ def test_windows_hold_related_texts(spark):
     assert mixed.agg(F.avg("n")).first()[0] < 2
 
 
+def test_related_texts_meet_across_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 12_000)
+    rng = random.Random(5)
+    topics = [[f"topic{t}word{i}" for i in range(30)] for t in range(40)]
+    rows = [(i, " ".join(rng.choices(topics[i % 40], k=40))) for i in range(1600)]
+    copied = rows + [(2000 + i, rows[0][1]) for i in range(200)]
+    pieces = packing.pack_documents(spark.createDataFrame(copied, "doc_id long, text string"), default_tokenizer(), window=2048)
+    pieces = pieces.select("doc_id", "length", "sequence_id").toPandas()
+    assert pieces["length"].sum() > 0 and pieces["doc_id"].nunique() == len(copied)
+    # A text's window holds others of its topic; by chance it would be one in forty.
+    pieces = pieces.drop_duplicates(["doc_id", "sequence_id"])
+    texts = pieces[pieces["doc_id"] < 2000]
+    met = texts.merge(texts, on="sequence_id").query("doc_id_x != doc_id_y")
+    assert (met["doc_id_x"] % 40 == met["doc_id_y"] % 40).mean() > 0.5
+    # Copies of one text are spread over the shards.
+    assert pieces[pieces["doc_id"] >= 2000].groupby("sequence_id").size().max() < 40
+
+
 def test_mix_reaches_target_weights_and_repeats_itself(spark):
     rows = [(i, "x" * 9, "large" if i % 10 else "small") for i in range(20_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
