@@ -26,6 +26,8 @@ WINDOW = 35
 ANCHOR_WORDS = 6
 BLOCK_BYTES = 8 << 20
 """Text whose passages one reference block indexes, on average."""
+BLOCK_WINDOWS = 2 << 20
+"""Windows that one task indexes; a block with more of them is divided by window."""
 
 SLICE_BYTES = 16 << 20
 """Text that a task parses at once; bounds its memory when texts are long."""
@@ -61,11 +63,11 @@ def _merge(starts: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tuple[np
     return starts[first], np.append(ends[first[1:] - 1], ends[-1:]), owners[first]
 
 
-def _passages(ids: np.ndarray, texts: pa.Array, n_blocks: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Passages of some texts by reference block. What repeats among these texts is settled here.
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, ...] | None:
+    """All windows of some texts: hash, anchor, text and place of each, whether it repeats, whether it goes on.
 
     Of a window that occurs several times among the texts, one occurrence goes on, to let the rest of
-    the corpus know. However many copies a passage has, a block gets one for each call at most.
+    the corpus know.
     """
     hashes, anchors, owner, start = [], [], [], []
     for part in word_chunks(texts):
@@ -81,7 +83,7 @@ def _passages(ids: np.ndarray, texts: pa.Array, n_blocks: int, window: int) -> I
         owner.append((row[at] + part.first_row).astype(np.int32))
         start.append((at - part.bounds[row[at]]).astype(np.int32))
     if not hashes:
-        return
+        return None
     hashes, anchors, owner, start = map(np.concatenate, (hashes, anchors, owner, start))
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
@@ -90,15 +92,39 @@ def _passages(ids: np.ndarray, texts: pa.Array, n_blocks: int, window: int) -> I
     repeated[order[:-1]] |= same
     go_on = np.ones(len(hashes), bool)
     go_on[order[1:][same]] = False
+    return hashes, anchors, owner, start, repeated, go_on
+
+
+def _block_sizes(texts: pa.Array, n_blocks: int, window: int) -> pa.RecordBatch:
+    """How many windows of some texts go to each reference block."""
+    found = _windows(texts, window)
+    anchors = found[1][found[5]] if found else np.zeros(0, np.uint64)
+    block, n = np.unique((mix(anchors) % np.uint64(n_blocks)).astype(np.int32), return_counts=True)
+    return pa.record_batch({"block": block, "n": n})
+
+
+def _passages(ids: np.ndarray, texts: pa.Array, parts: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
+    """Passages of some texts by reference block. What repeats among these texts is settled here.
+
+    `parts` tells into how many parts each block is divided. Equal windows are always in the same part.
+    However many copies a passage has, a block gets one for each call at most.
+    """
+    found = _windows(texts, window)
+    if found is None:
+        return
+    hashes, anchors, owner, start, repeated, go_on = found
     spans = _merge(start[repeated], start[repeated] + window, owner[repeated]) if repeated.any() else None
 
-    # A run of windows with one anchor in one text is a passage.
+    # A run of windows with one anchor in one text is a passage; a divided block gets it in pieces.
     at = np.flatnonzero(go_on)
+    block = (mix(anchors[at]) % np.uint64(len(parts))).astype(np.int64)
+    block = ((np.cumsum(parts) - parts)[block] + (hashes[at] % parts[block].astype(np.uint64)).astype(np.int64)).astype(np.int32)
     begins = np.ones(len(at), bool)
-    begins[1:] = (np.diff(at) != 1) | (anchors[at[1:]] != anchors[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]])
+    begins[1:] = ((np.diff(at) != 1) | (anchors[at[1:]] != anchors[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]])
+                  | (block[1:] != block[:-1]))
     first = np.flatnonzero(begins)
     size = np.diff(np.append(first, len(at)))
-    block = (mix(anchors[at[first]]) % np.uint64(n_blocks)).astype(np.int32)
+    block = block[first]
     by_block = np.argsort(block, kind="stable")
     first, size, block = first[by_block], size[by_block], block[by_block]
     gather = np.repeat(first - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(len(at))
@@ -114,7 +140,7 @@ def _passages(ids: np.ndarray, texts: pa.Array, n_blocks: int, window: int) -> I
             rows[name].append(value)
     if spans is not None:
         found = np.rec.fromarrays([ids[spans[2]], spans[0].astype(np.int32), spans[1].astype(np.int32)], names="id,start,end")
-        for name, value in zip(rows, (int(ids[0] % n_blocks), None, None, None, None, found.tobytes())):
+        for name, value in zip(rows, (int(ids[0] % parts.sum()), None, None, None, None, found.tobytes())):
             rows[name].append(value)
     schema = pa.schema([("block", pa.int32()), *[(n, pa.binary()) for n in list(rows)[1:]]])
     yield pa.record_batch([pa.array(rows[f.name], f.type) for f in schema], schema=schema)
@@ -200,6 +226,29 @@ def _cut(texts: pa.Array, spans: list[list[bytes] | None]) -> tuple[pa.Array, pa
     return pa.array(kept, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())
 
 
+def index_passages(texts: DataFrame, n_blocks: int, window: int = WINDOW) -> DataFrame:
+    """Passages of all texts (_id, _text) by reference block.
+
+    A short notice that stands in many texts gives their windows one anchor, however different they are.
+    So windows are counted first, and a block with too many is divided.
+    """
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch["_text"], SLICE_BYTES):
+                yield _block_sizes(batch["_text"][rows], n_blocks, window)
+
+    parts = np.ones(n_blocks, np.int64)
+    for block, n in texts.select("_text").mapInArrow(sizes, "block int, n long").groupBy("block").agg(F.sum("n")).collect():
+        parts[block] = blocks(n, BLOCK_WINDOWS)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in row_slices(batch["_text"], SLICE_BYTES):
+                yield from _passages(batch["_id"].to_numpy()[rows], batch["_text"][rows], parts, window)
+
+    return texts.mapInArrow(passages, PASSAGES)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Take every passage out of the texts that also stands anywhere else in the corpus.
 
@@ -213,11 +262,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "
     ident = F.xxhash64(F.col(key), F.col(text))
     n_blocks = blocks(text_bytes(docs, text), BLOCK_BYTES)
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in row_slices(batch["_text"], SLICE_BYTES):
-                yield from _passages(batch["_id"].to_numpy()[rows], batch["_text"][rows], n_blocks, window)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shorter, n_words, n_removed = _cut(batch[text], batch["__spans"].to_pylist())
@@ -225,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "
             columns = [texts if n == text else batch[n] for n in names]
             yield pa.record_batch([*columns, n_words, n_removed], names=[*names, "n_words", "n_removed"])
 
-    indexed = docs.select(ident.alias("_id"), F.col(text).alias("_text")).mapInArrow(passages, PASSAGES)
+    indexed = index_passages(docs.select(ident.alias("_id"), F.col(text).alias("_text")), n_blocks, window)
     spans = (indexed.groupBy("block").applyInPandas(lambda rows: _parse_block(rows, window), "__text long, __spans binary")
              .groupBy("__text").agg(F.collect_list("__spans").alias("__spans")))  # at most a text's own spans
     marked = docs.select(*[F.col(f"`{c}`") for c in names], ident.alias("__row")).join(

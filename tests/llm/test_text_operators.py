@@ -141,6 +141,19 @@ def test_repeated_passages(docs, texts, window):
             assert row.text == texts[i]
 
 
+def test_a_common_notice_is_spread_over_blocks(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_WINDOWS", 500)
+    rng = random.Random(6)
+    notice = sentence(rng, 30)
+    rows = [(i, f"{sentence(rng, 20, 10**6)} {notice} {sentence(rng, 20, 10**6)}") for i in range(600)]
+    indexed = substring_dedup.index_passages(spark.createDataFrame(rows, "_id long, _text string"), 40)
+    sizes = [r[1] // 8 for r in indexed.groupBy("block").agg(F.sum(F.octet_length("windows"))).collect()]
+    assert sum(sizes) == 600 * 36 and max(sizes) < 700
+    # Divided blocks find the same repeats.
+    monkeypatch.setattr(substring_dedup, "BLOCK_WINDOWS", 100)
+    test_repeated_passages(docs, texts, 8)
+
+
 def test_factors_cover_every_window_found_elsewhere():
     random = np.random.default_rng(1)
     for n in (0, 1, *random.integers(2, 40, 300)):
