@@ -90,7 +90,7 @@ def _signatures(shingles: np.ndarray, upto: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, words: int, key: str, text: str) -> DataFrame:
-    """Per row its id, the hashes of its word sequence, the size of its shingle set and its signature."""
+    """Per row with a key its id, the hashes of its word sequence, the size of its shingle set and its signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in word_chunks(batch["text"], lower=True):
@@ -105,7 +105,7 @@ def sketch(docs: DataFrame, words: int, key: str, text: str) -> DataFrame:
                     "n_shingles": pa.array([len(s) for s in _distinct(shingles, upto)], pa.int64()),
                     "signature": pa.array([s.tobytes() for s in signatures], pa.binary())})
 
-    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
+    return docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null").mapInArrow(
         run, "id long, h1 long, h2 long, n_shingles long, signature binary")
 
 
@@ -238,8 +238,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     Rows are linked if their sets of `words`-word shingles, with A to Z in lower case, overlap by at least
     `percent` per cent of their union. component_id is the smallest key reachable over links, and kept
     marks the row that has it. A text with fewer words than a shingle counts as one shingle; a null text
-    or one without words is linked with nothing. Rows that share a key are one node. An empty table gives
-    an empty one. Existing columns of the new names are replaced.
+    or one without words is linked with nothing. Rows that share a key are one node. A row without a key
+    is linked with nothing either: it is kept, and its n_shingles and component_id are null. An empty table
+    gives an empty one. Existing columns of the new names are replaced.
     """
     sketches = keep(sketch(docs, words, key, text))
     # Identical word sequences are one node, named after the smallest key; the rest hang on it.

@@ -189,6 +189,14 @@ def test_components_of_near_duplicates(docs, texts, words, tile, monkeypatch):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), want, want == row.doc_id)
 
 
+def test_rows_without_a_key_are_kept_unlinked(spark):
+    rows = [(None, "a b c d e f"), (None, None), (1, "a b c d e f"), (2, "a b c d e f")]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted([
+        (None, "a b c d e f", None, None, True), (None, None, None, None, True),
+        (1, "a b c d e f", 2, 1, True), (2, "a b c d e f", 2, 1, False)], key=str)
+
+
 def test_needed_matches_keep_similar_pairs():
     rng = np.random.default_rng(0)
     equal = rng.random((20_000, near_dedup.HASHES)) < 0.8
