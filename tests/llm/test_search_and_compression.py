@@ -141,6 +141,7 @@ def test_vector_codes_equal_brute_force(spark, width, scale):
     assert books.tolist() == plain_books
     assert vector_codes.codebooks_digest(books) == hashlib.sha256(",".join(str(v) for b in plain_books for e in b for v in e).encode()).hexdigest()
     coded = vector_codes.encode(whole, dims, books).collect()
+    expected = {i: (code, error if error < 1 << 63 else None) for i, (code, error) in expected.items()}
     assert {r.vec_id: (r.code, r.error) for r in coded} == expected and len(coded) == len(rows)
 
 
