@@ -77,14 +77,14 @@ def reconcile_parent_totals(targets: DataFrame, parents: DataFrame, target_col:
     return per.unionByName(total)
 
 
-def reconcile_splits(
+def split_totals(
     unit_targets: DataFrame,
     fixed: DataFrame,
     observed: DataFrame,
     strata: DataFrame,
     tree: DataFrame,
 ) -> DataFrame:
-    """Total after each split stage against the unit total.
+    """Per split stage its total beside the units' total.
 
     Stage amounts are tagged and unioned into one long frame, so a single
     global aggregate computes every stage; the first four stages use strict
@@ -117,36 +117,39 @@ def reconcile_splits(
     rows = F.explode(
         F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("total")) for s in (*stages, "tree")])
     )
-    out = totals.select("units", rows.alias("_r"))
-    return out.select(
-        F.col("_r.stage").alias("stage"),
-        F.col("_r.total").alias("total"),
-        (F.col("_r.total") - F.col("units")).alias("diff"),
-    )
+    return totals.select("units", rows.alias("_r")).select("_r.stage", "units", "_r.total")
 
 
-def weight_sums(tree: DataFrame) -> DataFrame:
-    """Per (level, district): strict sum of the level's weights over its distinct rows.
+def reconcile_splits(
+    unit_targets: DataFrame,
+    fixed: DataFrame,
+    observed: DataFrame,
+    strata: DataFrame,
+    tree: DataFrame,
+) -> DataFrame:
+    """Total after each split stage against the unit total."""
+    totals = split_totals(unit_targets, fixed, observed, strata, tree)
+    return totals.select("stage", "total", (F.col("total") - F.col("units")).alias("diff"))
+
 
-    Every tree row gives one row per level, null in the columns that the level
-    does not tell apart, so the tree is built once and made distinct once.
+def weight_sums(branches: DataFrame, phases: DataFrame, tree: DataFrame) -> DataFrame:
+    """Strict sums of the weights that stand after each of the tree's three steps.
+
+    Branch and phase weights are summed per unit, age/sex weights per unit and
+    branch. Every row counts, equal ones too. On sound data the sums are 1, the
+    number of the unit's branches and the number of the branch's phases.
     """
-    levels = (
-        ("ip", ("ip_type",), "ip_weight"),
-        ("phase", ("ip_type", "attribute"), "phase_weight"),
-        ("agesex", ("ip_type", "attribute", "age", "sex"), "agesex_weight"),
-    )
-    keys = levels[-1][1]
-    of_level = [
-        F.struct(
-            F.lit(level).alias("level"),
-            *[(F.col(k) if k in own else F.lit(None).cast("string")).alias(k) for k in keys],
-            F.col(weight).alias("weight"),
-        )
-        for level, own, weight in levels
-    ]
-    terms = tree.select("district", F.explode(F.array(*of_level)).alias("t")).select("district", "t.*").distinct()
-    return terms.groupBy("level", "district").agg(sum_strict("weight").alias("total"), F.count(F.lit(1)).alias("n_terms"))
+    def level(df: DataFrame, name: str, branch: Column, weight: str) -> DataFrame:
+        return df.select(F.lit(name).alias("level"), "province", "district", branch.alias("ip_type"), F.col(weight).alias("weight"))
+
+    none = F.lit(None).cast("string")
+    terms = union_all([
+        level(branches, "ip", none, "ip_weight"),
+        level(phases, "phase", none, "phase_weight"),
+        level(tree, "agesex", F.col("ip_type"), "agesex_weight"),
+    ])
+    return terms.groupBy("level", "province", "district", "ip_type").agg(
+        sum_strict("weight").alias("total"), F.count(F.lit(1)).alias("n_terms"))
 
 
 def key_coverage(master: DataFrame, sources: DataFrame, carried: Sequence[tuple[str, str]]) -> DataFrame:

@@ -41,18 +41,17 @@ def split_observed_shares(
     """Partner amount of each district across phases, in proportion to current partner results.
 
     Phase rows are results whose label has ``keyword`` with a character on
-    each side. Districts match by name; where a name occurs in several
-    provinces, their partner amounts are split as one sum, since the results
-    do not tell the provinces apart.
+    each side. The results know districts by name only, so a name that occurs
+    in several provinces is split in each of them by the same weights.
     """
     rows = district_results.filter(has_inner_keyword("attribute", keyword)).select(
         "district", "attribute", "value"
     )
     totals = rows.groupBy("district").agg(F.sum("value").alias("tx_total"))
-    ip = branch_targets.groupBy("district").agg(F.sum("ip_target").alias("ip_target"))
-    j = rows.join(totals, "district").join(ip, "district")
+    j = rows.join(totals, "district").join(branch_targets.select("province", "district", "ip_target"), "district")
     weight = ratio("value", "tx_total")
     return j.select(
+        "province",
         "district",
         "attribute",
         "value",
@@ -120,6 +119,26 @@ def branch_weights(
     )
 
 
+def tree_branches(unit_targets: DataFrame, branch_shares: DataFrame) -> DataFrame:
+    """First level of the tree: every unit with its branches (one row without a branch if it has no shares)."""
+    u = unit_targets.select("province", "district", F.col("target").alias("new_target"))
+    s = branch_shares.select("province", "district", F.col("branch").alias("ip_type"), F.col("share").alias("ip_weight"))
+    return u.join(s, ["province", "district"], "left").withColumn("ip_alloc", F.col("new_target") * F.col("ip_weight"))
+
+
+def tree_phases(branches: DataFrame, phase_weights: DataFrame) -> DataFrame:
+    """Second level of the tree: the phases of each branch, matched by district name."""
+    pw = phase_weights.select(
+        F.col("district").alias("_pw_district"),
+        F.col("branch").alias("_pw_branch"),
+        "attribute",
+        F.col("weight").alias("phase_weight"),
+    )
+    return branches.join(
+        pw, (branches["district"] == pw["_pw_district"]) & (branches["ip_type"] == pw["_pw_branch"])
+    ).drop("_pw_district", "_pw_branch").withColumn("phase_alloc", F.col("ip_alloc") * F.col("phase_weight"))
+
+
 def allocate_tree(
     unit_targets: DataFrame,
     branch_shares: DataFrame,
@@ -137,22 +156,7 @@ def allocate_tree(
     fan-out is phases x strata per district, and step 3 shuffles on the
     district key.
     """
-    u = unit_targets.select("province", "district", F.col("target").alias("new_target"))
-    s = branch_shares.select("province", "district", F.col("branch").alias("ip_type"), F.col("share").alias("ip_weight"))
-    t1 = u.join(s, ["province", "district"], "left").withColumn(
-        "ip_alloc", F.col("new_target") * F.col("ip_weight")
-    )
-    pw = phase_weights.select(
-        F.col("district").alias("_pw_district"),
-        F.col("branch").alias("_pw_branch"),
-        "attribute",
-        F.col("weight").alias("phase_weight"),
-    )
-    t2 = t1.join(
-        pw, (t1["district"] == pw["_pw_district"]) & (t1["ip_type"] == pw["_pw_branch"])
-    ).drop("_pw_district", "_pw_branch").withColumn(
-        "phase_alloc", F.col("ip_alloc") * F.col("phase_weight")
-    )
+    t2 = tree_phases(tree_branches(unit_targets, branch_shares), phase_weights)
     st = strata.select("district", "age", "sex", F.col("share").alias("agesex_weight"))
     t3 = t2.join(st, "district", "full")
     final = F.col("phase_alloc") * F.col("agesex_weight")

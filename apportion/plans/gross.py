@@ -175,8 +175,10 @@ def tree_rollup(spark: SparkSession, data_dir: str, period: int = 1) -> DataFram
 
 
 def weight_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums of the tree's split weights per level and district (period 1)."""
-    return audit.weight_sums(PlanningInputs(spark, data_dir).tree(1))
+    """Sums of the split weights after each step of the tree (period 1)."""
+    x = PlanningInputs(spark, data_dir)
+    branches = split.tree_branches(x.unit_targets(1), x.branch_shares)
+    return audit.weight_sums(branches, split.tree_phases(branches, x.phase_weights), x.tree(1))
 
 
 def reconcile_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,20 +255,14 @@ FROM stage_totals
 """)
 
 WEIGHT_SUMS_SQL = with_views("""
-, ip_terms AS (SELECT DISTINCT district, ip_type, ip_weight FROM tree1),
-phase_terms AS (SELECT DISTINCT district, ip_type, attribute, phase_weight FROM tree1),
-agesex_terms AS (SELECT DISTINCT district, attribute, ip_type, age, sex, agesex_weight FROM tree1)
-SELECT 'ip' AS level, district,
-       CASE WHEN count(ip_weight) = count(*) THEN sum(ip_weight) END AS total, count(*) AS n_terms
-FROM ip_terms GROUP BY district
-UNION ALL
-SELECT 'phase', district,
-       CASE WHEN count(phase_weight) = count(*) THEN sum(phase_weight) END, count(*)
-FROM phase_terms GROUP BY district
-UNION ALL
-SELECT 'agesex', district,
-       CASE WHEN count(agesex_weight) = count(*) THEN sum(agesex_weight) END, count(*)
-FROM agesex_terms GROUP BY district
+, terms AS (
+  SELECT 'ip' AS level, province, district, NULL AS ip_type, ip_weight AS weight FROM tree_branches
+  UNION ALL SELECT 'phase', province, district, NULL, phase_weight FROM tree_phases
+  UNION ALL SELECT 'agesex', province, district, ip_type, agesex_weight FROM tree1
+)
+SELECT level, province, district, ip_type,
+       CASE WHEN count(weight) = count(*) THEN sum(weight) END AS total, count(*) AS n_terms
+FROM terms GROUP BY level, province, district, ip_type
 """)
 
 # Capping repeated until no open unit reaches its need, stated through the ordering it implies:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.functions import clean_unit_label
-from apportion.operators import audit, prepare
+from apportion.operators import audit, prepare, suggest
 from apportion.plans.inputs import PlanningInputs
 from apportion.sources.tables import GRAND_TOTAL_LABEL, TABLE_SCHEMAS
 
@@ -142,3 +142,14 @@ def cell_grid_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """District names found under more than one province."""
     return audit.duplicate_district_names(PlanningInputs(spark, data_dir).unit_need)
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str, max_distance: int = 3) -> DataFrame:
+    """For each district spelling that the treatment sheet doesn't know, the closest names that it does know."""
+    x = PlanningInputs(spark, data_dir)
+    known = x.raw("tx_cells").select(clean_unit_label("PSNU").alias("known")).distinct()
+    columns = {"need_cells": "SNU2", "prior_targets": "PSNU", "partner_shares": "District", "result_reports": "District", "cell_reports": "District"}
+    spellings = audit.union_all([x.raw(t).select(F.lit(t).alias("source"), F.col(c).alias("spelling")).distinct() for t, c in columns.items()])
+    unknown = spellings.join(known, F.col("spelling") == F.col("known"), "left_anti")
+    closest = suggest.closest_names(unknown.select(F.col("spelling").alias("name")), known, max_distance)
+    return unknown.join(closest, F.col("spelling") == F.col("name"), "left").select("source", "spelling", F.col("known").alias("suggestion"), "distance")

@@ -152,10 +152,9 @@ partner_rows AS (
   WHERE regexp_matches(r.attribute, '.PEPFAR.', 's')
 ),
 observed1 AS (
-  SELECT p.district, p.attribute, p.value, p.tx_total, p.value / nullif(p.tx_total, 0) AS weight,
+  SELECT f.province, p.district, p.attribute, p.value, p.tx_total, p.value / nullif(p.tx_total, 0) AS weight,
          f.ip_target, (p.value / nullif(p.tx_total, 0)) * f.ip_target AS phase_target
-  FROM partner_rows p
-  JOIN (SELECT district, sum(ip_target) AS ip_target FROM fixed1 GROUP BY district) f ON f.district = p.district
+  FROM partner_rows p JOIN fixed1 f ON f.district = p.district
 ),
 strata1 AS (
   SELECT g.province, g.district, pr.sex, pr.age, g.target, pr.share, g.target * pr.share AS agesex_target
@@ -178,24 +177,24 @@ branch_w AS (
     ON (b.branch = 'ip' AND contains(r.attribute, 'PEPFAR'))
     OR (b.branch = 'moh' AND contains(r.attribute, 'MISAU'))
 ),
+tree_branches AS (
+  SELECT g.province, g.district, g.target AS new_target, b.branch AS ip_type, b.share AS ip_weight,
+         g.target * b.share AS ip_alloc
+  FROM gross1 g
+  LEFT JOIN (SELECT province, district, 'moh' AS branch, moh AS share FROM shares
+             UNION ALL SELECT province, district, 'ip', ip FROM shares) b
+    ON b.province = g.province AND b.district = g.district
+),
+tree_phases AS (
+  SELECT u.province, u.district, w.attribute, u.ip_type, u.new_target, u.ip_weight, u.ip_alloc,
+         w.weight AS phase_weight, u.ip_alloc * w.weight AS phase_alloc
+  FROM tree_branches u JOIN branch_w w ON w.district = u.district AND w.branch = u.ip_type
+),
 tree1 AS (
   SELECT t.province, coalesce(t.district, s.district) AS district, t.attribute, t.ip_type, s.age, s.sex,
          t.new_target, t.ip_weight, t.ip_alloc, t.phase_weight, t.phase_alloc,
          s.share AS agesex_weight, t.phase_alloc * s.share AS agesex_alloc, t.phase_alloc * s.share AS final_target
-  FROM (
-    SELECT u.province, u.district, w.attribute, u.ip_type, u.new_target, u.ip_weight, u.ip_alloc,
-           w.weight AS phase_weight, u.ip_alloc * w.weight AS phase_alloc
-    FROM (
-      SELECT g.province, g.district, g.target AS new_target, b.branch AS ip_type, b.share AS ip_weight,
-             g.target * b.share AS ip_alloc
-      FROM gross1 g
-      LEFT JOIN (SELECT province, district, 'moh' AS branch, moh AS share FROM shares
-                 UNION ALL SELECT province, district, 'ip', ip FROM shares) b
-        ON b.province = g.province AND b.district = g.district
-    ) u
-    JOIN branch_w w ON w.district = u.district AND w.branch = u.ip_type
-  ) t
-  FULL OUTER JOIN strata1 s ON s.district = t.district
+  FROM tree_phases t FULL OUTER JOIN strata1 s ON s.district = t.district
 ),
 cells AS (
   SELECT n.province, n.district, n.age, n.sex, n.need, b.result, b.earlier_target

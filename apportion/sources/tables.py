@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -52,6 +53,12 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Quarterly site reports per age and sex: a feed beside the planning sheets.
+CELL_REPORTS = _schema(
+    ("report_id", LongType()), ("Quarter_End", DateType()), ("Province", S), ("District", S), ("Site", S),
+    ("Age", S), ("Sex", S), ("Value", D), ("Reported_At", TimestampType()),
+)
+
 # Name of the grand-total row of the province target sheet.
 GRAND_TOTAL_LABEL = "TOTAL"
 
@@ -66,7 +73,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    schema = CELL_REPORTS if name == "cell_reports" else TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def check_stored_schema(spark: SparkSession, path: str, expected: StructType) -> None:

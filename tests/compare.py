@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "province_targets", "need_cells", "tx_cells", "prior_targets", "partner_shares",
-    "agesex_profile", "stratum_targets", "label_aliases", "result_reports",
+    "agesex_profile", "stratum_targets", "label_aliases", "result_reports", "cell_reports",
 )
 
 

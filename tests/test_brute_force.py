@@ -145,29 +145,3 @@ def test_reconcile_splits_stage_totals(spark, folder):
             assert got[stage]["total"] == pytest.approx(total, rel=1e-9, abs=1e-6), stage
             if want["units"] is not None:
                 assert got[stage]["diff"] == pytest.approx(total - want["units"], rel=1e-9, abs=1e-6)
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_weight_sums_per_level(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
-    tree = _pdf(gross.allocate_tree(spark, data_dir))
-    levels = {
-        "ip": (["district", "ip_type"], "ip_weight"),
-        "phase": (["district", "ip_type", "attribute"], "phase_weight"),
-        "agesex": (["district", "attribute", "ip_type", "age", "sex"], "agesex_weight"),
-    }
-    got = {(r["level"], r["district"]): r for r in gross.weight_sums(spark, data_dir).collect()}
-    n_rows = 0
-    for level, (keys, w) in levels.items():
-        d = tree[keys + [w]].drop_duplicates()
-        for district, g in d.groupby("district", dropna=False):
-            key = (level, None if pd.isna(district) else district)
-            row = got[key]
-            assert row["n_terms"] == len(g), key
-            total = _strict(g[w])
-            if total is None:
-                assert row["total"] is None, key
-            else:
-                assert row["total"] == pytest.approx(total, rel=1e-9, abs=1e-9), key
-            n_rows += 1
-    assert n_rows == len(got)

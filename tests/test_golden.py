@@ -264,10 +264,39 @@ def test_partner_amount_of_a_name_in_two_provinces(spark):
                                      "province string, district string, ip_target double")
     results = spark.createDataFrame([("Twin", "Phase_PEPFAR_1", 1.0), ("Twin", "Phase_PEPFAR_2", 3.0), ("Solo", "Phase_PEPFAR_1", 2.0)],
                                     "district string, attribute string, value double")
-    got = {(r["district"], r["attribute"]): (r["ip_target"], r["phase_target"])
+    got = {(r["province"], r["district"], r["attribute"]): (r["ip_target"], r["phase_target"])
            for r in split.split_observed_shares(branches, results).collect()}
-    assert got == {("Twin", "Phase_PEPFAR_1"): (40.0, 10.0), ("Twin", "Phase_PEPFAR_2"): (40.0, 30.0),
-                   ("Solo", "Phase_PEPFAR_1"): (5.0, 5.0)}
+    assert got == {
+        ("North", "Twin", "Phase_PEPFAR_1"): (30.0, 7.5), ("North", "Twin", "Phase_PEPFAR_2"): (30.0, 22.5),
+        ("South", "Twin", "Phase_PEPFAR_1"): (10.0, 2.5), ("South", "Twin", "Phase_PEPFAR_2"): (10.0, 7.5),
+        ("South", "Solo", "Phase_PEPFAR_1"): (5.0, 5.0),
+    }
+
+
+def test_weight_sums_of_a_name_in_two_provinces(spark):
+    # "Twin" lies in two provinces with equal shares, "Solo" has no ministry results, "Bare" no shares at all.
+    targets = spark.createDataFrame([("North", "Twin", 8.0), ("South", "Twin", 4.0), ("South", "Solo", 2.0), ("South", "Bare", 1.0)],
+                                    "province string, district string, target double")
+    shares = spark.createDataFrame(
+        [(p, d, b, s) for p, d in (("North", "Twin"), ("South", "Twin"), ("South", "Solo")) for b, s in (("moh", 0.25), ("ip", 0.75))],
+        "province string, district string, branch string, share double")
+    results = spark.createDataFrame([("Twin", "a_PEPFAR_1", 1.0), ("Twin", "a_PEPFAR_2", 3.0), ("Twin", "a_MISAU", 5.0), ("Solo", "a_PEPFAR_1", 2.0)],
+                                    "district string, attribute string, value double")
+    profile = spark.createDataFrame([("North", "F", "50+", 0.5), ("North", "M", "50+", 0.5), ("South", "F", "50+", None)],
+                                    "province string, sex string, age string, share double")
+    weights = split.branch_weights(results)
+    branches = split.tree_branches(targets, shares)
+    tree = split.allocate_tree(targets, shares, weights, split.split_parent_profile(targets, profile))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in audit.weight_sums(branches, split.tree_phases(branches, weights), tree).collect()}
+    assert got == {
+        ("ip", "North", "Twin", None): (1.0, 2), ("ip", "South", "Twin", None): (1.0, 2), ("ip", "South", "Solo", None): (1.0, 2),
+        ("ip", "South", "Bare", None): (None, 1),
+        ("phase", "North", "Twin", None): (2.0, 3), ("phase", "South", "Twin", None): (2.0, 3), ("phase", "South", "Solo", None): (1.0, 1),
+        # The last step joins by name alone, so either Twin meets the three age/sex rows of both provinces.
+        ("agesex", "North", "Twin", "ip"): (None, 6), ("agesex", "North", "Twin", "moh"): (None, 3),
+        ("agesex", "South", "Twin", "ip"): (None, 6), ("agesex", "South", "Twin", "moh"): (None, 3),
+        ("agesex", "South", "Solo", "ip"): (None, 1), ("agesex", None, "Bare", None): (None, 1),
+    }
 
 
 def test_profile_codes(spark):

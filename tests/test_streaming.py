@@ -1,24 +1,25 @@
-"""The streaming results job equals the batch job after any batching, stops and restarts."""
+"""The streaming jobs equal the batch jobs after any batching, stops and restarts."""
 
 from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
 
 from apportion.operators import feed
-from apportion.plans import results_feed
-from apportion.sources.tables import TABLE_SCHEMAS, read_table
+from apportion.plans import quarters_sql, results_feed
+from apportion.sources.tables import CELL_REPORTS, TABLE_SCHEMAS, read_table
+from apportion.streaming.quarters import is_late, late_rows, quarter_results, start_quarter_streams
 from apportion.streaming.results import current_results, result_changes, start_results_stream
-from tests.compare import diff_rows
+from tests.compare import diff_rows, duckdb_rows
 from tests.conftest import data_root
 
 
 def _write_chunks(table, folder: str, order: list[int], n_chunks: int, prefix: str) -> list[str]:
     """Write the rows of ``table`` in ``order`` as ``n_chunks`` feed files; returns their paths."""
-    size = -(-len(order) // n_chunks)
+    size = -(-len(order) // max(n_chunks, 1))
     paths = []
     for i in range(n_chunks):
         part = table.take(order[i * size:(i + 1) * size])
@@ -107,3 +108,54 @@ def test_a_batch_rewrites_only_the_groups_it_touches(spark):
     # An old version from the former district, delivered again, does not bring it back.
     _, now = deliver(_row(5, "C", "s5", 2.0, 1))
     assert now["B"] == (4.0, 2, 2) and "C" not in now
+
+
+def test_quarter_stream_with_restarts_matches_batch(spark):
+    table = pq.read_table(os.path.join(data_root(), "odd", "cell_reports.parquet"))
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    source, out = os.path.join(run, "feed"), os.path.join(run, "out")
+    os.makedirs(source)
+
+    def deliver(order, n_chunks, prefix, files_per_batch):
+        _write_chunks(table, source, order, n_chunks, prefix)
+        queries = start_quarter_streams(spark, source, out, files_per_batch)
+        for query in queries:
+            query.awaitTermination()
+        return queries[0]
+
+    times = table.column("Reported_At").to_pylist()
+    rows = sorted(range(len(times)), key=times.__getitem__)
+    deliver(rows[: len(rows) // 3], 2, "a", 1)
+    last = deliver(rows[len(rows) // 3 :], 5, "b", 2)
+    deliver([], 0, "c", 2)  # a restart with nothing new changes nothing
+
+    got = [tuple(r) for r in quarter_results(spark, out).collect()]
+    _, want = duckdb_rows(os.path.join(data_root(), "odd"), quarters_sql.RESULT_REPORTS_STREAM_WATERMARKED_SQL)
+    assert diff_rows(got, want) is None, diff_rows(got, want)
+    late = read_table(spark, os.path.join(data_root(), "odd"), "cell_reports").filter(is_late(45))
+    assert diff_rows([tuple(r) for r in late_rows(spark, out).collect()], [tuple(r) for r in late.collect()]) is None
+    # Closed quarters' reports have left the state: it holds fewer than have been counted.
+    state = last.recentProgress[-1]["stateOperators"][0]
+    assert state["numRowsTotal"] < sum(r[4] for r in want)
+
+
+def test_state_of_a_closed_quarter_is_dropped(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    source, out = os.path.join(run, "feed"), os.path.join(run, "out")
+    june, september = date(2019, 6, 30), date(2019, 9, 30)
+
+    def deliver(*rows):
+        full = [(i, q, "P", d, "s", "50+", "Female", v, datetime(2019, month, day, tzinfo=timezone.utc)) for i, q, d, v, month, day in rows]
+        spark.createDataFrame(full, CELL_REPORTS).coalesce(1).write.mode("append").parquet(source)
+        queries = start_quarter_streams(spark, source, out)
+        for query in queries:
+            query.awaitTermination()
+        results = {(r.quarter_end.month, r.district): (r.value, r.n_reports, r.n_late) for r in quarter_results(spark, out).collect()}
+        return queries[0].recentProgress[-1]["stateOperators"][0]["numRowsTotal"], results
+
+    # Report 2 moves to another district in time; report 1 is revised a day after the bound (14 August).
+    assert deliver((1, june, "A", 5.0, 7, 1), (2, june, "A", 7.0, 7, 2)) == (2, {(6, "A"): (12.0, 2, 0)})
+    assert deliver((2, june, "B", 8.0, 8, 14), (1, june, "A", 50.0, 8, 15)) == (2, {(6, "A"): (5.0, 1, 1), (6, "B"): (8.0, 1, 0)})
+    state, results = deliver((3, september, "A", 1.0, 10, 1), (4, june, "C", 1.0, 10, 1))
+    assert state == 1
+    assert results == {(6, "A"): (5.0, 1, 1), (6, "B"): (8.0, 1, 0), (6, "C"): (0.0, 0, 1), (9, "A"): (1.0, 1, 0)}
