@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.llm.components import connected_components
-from apportion.llm.tables import keep, read
+from apportion.llm.tables import keep, read, small_batches
 from apportion.llm.words import mix, span_hash, word_chunks
 
 BAND_ROWS, BANDS, BATCH = 5, 32, 32
@@ -32,7 +32,7 @@ MISS = 1e-7
 """Accepted probability of dropping a pair that is similar enough."""
 BUCKET_TEXTS = 4096
 """Signatures compared in one task; a larger bucket is cut into tiles that meet pairwise."""
-FAMILY_SHINGLES = 8_000_000
+FAMILY_SHINGLES = 2_000_000
 """Shingles compared in one task; a larger family is cut into tiles that meet pairwise."""
 
 _random = np.random.default_rng(8)
@@ -242,6 +242,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     is linked with nothing either: it is kept, and its n_shingles and component_id are null. An empty table
     gives an empty one. Existing columns of the new names are replaced.
     """
+    small_batches(docs.sparkSession)
     sketches = keep(sketch(docs, words, key, text))
     # Identical word sequences are one node, named after the smallest key; the rest hang on it.
     nodes = keep(sketches.where("n_shingles > 0").groupBy("h1", "h2").agg(

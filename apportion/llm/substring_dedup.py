@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.llm.tables import GAP, blocks, read, text_bytes
+from apportion.llm.tables import GAP, blocks, read, small_batches, text_bytes
 from apportion.llm.words import mix, row_slices, span_hash, word_chunks
 
 WINDOW = 35
@@ -259,6 +259,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, key: str = "
     Rows that are equal in key and text get equal results.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    small_batches(docs.sparkSession)
     ident = F.xxhash64(F.col(key), F.col(text))
     n_blocks = blocks(text_bytes(docs, text), BLOCK_BYTES)
 

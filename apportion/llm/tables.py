@@ -17,6 +17,18 @@ def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFr
     return table.select(*columns) if columns else table
 
 
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python workers in batches of bounded size.
+
+    The default goes by rows, so long texts would make large batches, which an executor holds several times
+    over for each running task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage.
 

@@ -106,10 +106,17 @@ def filter_urls(urls: DataFrame, url: str = "url", key: str = "page_id", rules=R
         return judged(rows, F.lit(one), F.lit(float(one == "block")))
 
     prior = n_blocked / labelled
-    stats = {r["_suffix"]: (r["n"] / total, (r["blocked"] + 10 * prior) / (r["labelled"] + 10)) for r in seen}
+    # A suffix with one kind of label would give that label away, and its other URLs would all get it. So the trees
+    # learn from suffixes with both kinds, if there are any, and only these have a rate of their own.
+    mixed = [r["_suffix"] for r in seen if 0 < r["blocked"] < r["labelled"]]
+    stats = {r["_suffix"]: (r["n"] / total, (r["blocked"] + 10 * prior) / (r["labelled"] + 10) if r["_suffix"] in mixed else prior) for r in seen}
+    if not mixed:
+        stats = {b: (0.0, prior) for b in range(SUFFIX_BUCKETS)}
     ready = _with_features(rows, "_url", stats)
     vectors = VectorAssembler(inputCols=[f"_{k}" for k in FEATURES], outputCol="_features")
-    sample = ready.where("_says is not null").sample(min(1.0, MAX_TRAINING_ROWS / labelled), seed=11)
+    n_taught = sum(r["labelled"] for r in seen if r["_suffix"] in mixed) or labelled
+    taught = F.col("_says").isNotNull() & (F.col("_suffix").isin(mixed) if mixed else F.lit(True))
+    sample = ready.where(taught).sample(min(1.0, MAX_TRAINING_ROWS / n_taught), seed=11)
     sample = sample.withColumn("_label", (F.col("_says") == "block").cast("double"))
     # Both verdicts weigh the same: how often the rules say either is no measure of the other URLs.
     sample = sample.withColumn("_weight", F.when(F.col("_label") == 1, 1 - prior).otherwise(prior))

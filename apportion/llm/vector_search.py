@@ -135,7 +135,7 @@ def build_index(vectors: DataFrame, key: str, vector: str, per_vector: int) -> D
     Equal vectors are one point of the graph. It keeps the `per_vector` smallest ids that share it, which
     is all that a search for fewer neighbours can return. Vectors of different lengths never share a shard.
     """
-    rows = vectors.where(usable(F.col(vector))).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("v"))
+    rows = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("v"))
     order = Window.partitionBy("v").orderBy("id")
     points = keep(rows.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_vector)
                   .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")))
@@ -186,10 +186,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
 
     Returns query_id, rank from 1, vec_id and score, the inner product in double precision; ties go to the
     smaller id. A vector that is null, all zero, or holds a null or non-finite component takes no part,
-    neither do vectors of another length than the query's. A query without candidates has no rows.
+    neither do rows without an id or vectors of another length than the query's. A query without candidates has no rows.
     """
     index = keep(build_index(vectors, key, vector, k + 1))
-    asked = queries.where(usable(F.col(vector))).select(
+    asked = queries.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("v")).distinct()
     n_blocks = blocks(asked.count(), QUERY_BLOCK)
 

@@ -93,3 +93,18 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert hits >= 0.95 * 150 * 20
     assert got[got["query_id"] >= 3000][["query_id", "vec_id", "score"]].values.tolist() == [[9100, 9120, 5.0], [9120, 9100, 5.0]]
     assert vector_search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_suffix_with_one_kind_of_label_does_not_decide_its_other_urls(spark):
+    # Short .com paths are allowed and long ones blocked; all labelled .net URLs happen to be blocked.
+    rows = [(i, f"https://a{i}.com/{'x' * (40 if i % 2 else 2)}/{'block' if i % 2 else 'allow'}") for i in range(200)]
+    rows += [(1000 + i, f"https://b{i}.net/{'x' * 40}/block") for i in range(50)] + [(2000 + i, f"https://c{i}.net/xx/other") for i in range(50)]
+    rules = tuple((f"a{i}.com", "/xx/" if i % 2 == 0 else "/xxx", "allow" if i % 2 == 0 else "block") for i in range(200)) + (("net", "/xxx", "block"),)
+    got = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=rules)
+    assert got.where("page_id >= 2000 and verdict = 'allow'").count() == 50
+
+
+def test_vectors_without_an_id_take_no_part(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (None, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert {(r.query_id, r.vec_id) for r in vector_search.nearest(table, table).collect()} == {(1, 2), (2, 1)}
