@@ -25,9 +25,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates: five-word shingles, 80 per cent overlap.
 
-    A row that is there several times, with the same id and text, stays once.
+    Rows are told apart by id and text, so neither a missing id nor one that several texts share costs a
+    text. A row that is there several times, with the same id and text, stays once.
     """
-    return near_duplicates(docs).where("kept").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    rows = docs.withColumn("__row_key", F.xxhash64("doc_id", "text"))
+    return near_duplicates(rows, key="__row_key").where("kept").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
