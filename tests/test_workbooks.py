@@ -155,3 +155,55 @@ def test_planning_workbooks(spark):
     assert need.filter("SNU1 is null or SNU2 is null or Age is null or Sex not in ('Female', 'Male')").count() == 0
     assert need.agg({"row": "min"}).first()[0] == 15
     assert need.filter("need is not null").count() > 0.9 * need.count()
+
+
+def _sheet(header: list[str], rows: list[list]) -> str:
+    """A header in row 14 and data below, under a title row."""
+    body = f'<row r="1">{_inline("A1", "Title")}</row>'
+    for number, row in enumerate([header, *rows], start=14):
+        cells = "".join(_inline(f"{chr(65 + i)}{number}", v) if isinstance(v, str) else _n(f"{chr(65 + i)}{number}", v)
+                        for i, v in enumerate(row) if v is not None)
+        body += f'<row r="{number}">{cells}</row>'
+    return body
+
+
+def test_import_of_both_sheets(spark):
+    # Workbooks and names made up for the test.
+    folder = tempfile.mkdtemp(prefix="workbooks-", dir="/tmp")
+    need = ["SNU1", "SNU2", "Age", "Sex", "plhiv.na.age/sex/hivstatus.t "]
+    tx = ["Extra", "PSNU", "SNU1", "Age", "Sex", "TX_CURR.N.Age_Sex_HIVStatus.R", "TX_CURR.N.Age_Sex_HIVStatus.T_1", "SNU1"]
+    sheets = {
+        "Epi Cascade I": _sheet(need, [["Nord", " Alta\t", "<01", "Male", 5], ["North", "Alta", "<01", "Male", 7.5], ["North", "Alta", "50+", "Male", "n/a"],
+                                       [None, " ", None, None, None], ["North", "Baixa", "<01", "Male", 1], ["North", "Baixa", "<01", "Male", None]]),
+        "TX": _sheet(tx, [["x", "Alta [#SNU] [ab]", "North", "&lt;01", "Male", 3, "1e2", "South"], ["x", "Cima \t", "North", "&lt;01", "Male", "1d", 4, "South"]]),
+    }
+    sheets["Epi Cascade I"] = sheets["Epi Cascade I"].replace("<01", "&lt;01")
+    _workbook(f"{folder}/good.xlsx", sheets, [])
+    _workbook(f"{folder}/one-sheet.xlsx", {"TX": sheets["TX"]}, [])
+    _workbook(f"{folder}/no-column.xlsx", sheets | {"TX": sheets["TX"].replace("PSNU", "Unit")}, [])
+    _workbook(f"{folder}/broken-sheet.xlsx", sheets | {"TX": sheets["TX"] + "<row>"}, [])
+    files = [(name, open(f"{folder}/{name}.xlsx", "rb").read()) for name in ("good", "one-sheet", "no-column", "broken-sheet")]
+    files += [("cut", files[0][1][:700]), ("empty", None)]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(f"{folder}/planning_workbooks.parquet")
+    spark.createDataFrame([("province", "Nord", "North")], "field string, alias string, canonical string").write.parquet(f"{folder}/label_aliases.parquet")
+    for _ in range(2):  # a second run replaces the first
+        got = workbooks.planning_workbooks_job(spark, folder, f"{folder}/out")
+    assert sorted(tuple(r) for r in got.collect()) == sorted([
+        ("good", "North", "Alta", "<01", "Male", 12.5, 3.0, 100.0), ("good", "North", "Alta", "50+", "Male", None, None, None),
+        ("good", "North", "Baixa", "<01", "Male", None, None, None), ("good", "North", "Cima", "<01", "Male", None, None, 4.0)])
+    reasons = {r.path: r.reason for r in spark.read.parquet(f"{folder}/out/quarantine").collect()}
+    assert reasons.keys() == {"one-sheet", "no-column", "broken-sheet", "cut", "empty"}
+    assert reasons["one-sheet"] == "no sheet 'Epi Cascade I'" and reasons["no-column"] == "no column 'PSNU' in sheet 'TX'"
+
+
+def test_import_equals_extracted_ranges(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    got = workbooks.planning_workbooks_job(spark, data_dir).toPandas()
+    need = workbooks.extract_sheet_range(spark, data_dir).toPandas()
+    kept = need[need["file"].isin(set(got["path"]))]
+    assert got.loc[got["need"].notna(), "need"].sum() == kept.groupby(["file", "SNU1", "SNU2", "Age", "Sex"])["need"].sum(min_count=1).sum()
+    fields = [StructField(h, DoubleType() if "." in h else StringType()) for h in workbooks.TREATMENT_HEADERS]
+    cells = ingest_workbooks(workbooks._files(spark, data_dir), sheets=["TX"])
+    tx = extract_range(cells, "TX", "A14:Z", StructType(fields)).toDF("file", "row", "p", "d", "a", "s", "result", "earlier").toPandas()
+    tx = tx[tx["file"].isin(set(got["path"]))]
+    assert got["result"].sum() == tx["result"].sum() > 0 and got["earlier_target"].sum() == tx["earlier"].sum() > 0
