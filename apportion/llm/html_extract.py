@@ -3,8 +3,8 @@
 Every block element is a node that is either content or boilerplate. A node's own evidence is its tag,
 its class, id and role words, its length and its share of link text. Parent and child are tied by
 potentials. Messages pass up and down the tree once, which gives every node's exact probability of
-being content. Evidence weights and ties are learned from labelled pages, on top of a prior for the names
-that page authors commonly use.
+being content. Evidence weights and ties are learned from labelled pages. Names that page authors commonly
+use start with a weight, as if they had been seen on a few pages; enough labelled pages overrule it.
 """
 
 import math
@@ -22,8 +22,9 @@ from apportion.llm.tables import read
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    # Quotes hold an attribute's value only right after the equals sign.
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?|[^>=])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset(
@@ -45,7 +46,12 @@ BOILERPLATE_NAMES = frozenset(
     " replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription tags"
     " teaser toolbar tracking widget widgets complementary".split())
 CONTENT_NAMES = frozenset("article main".split())
-NAME_PRIOR, CONTENT_PRIOR = -60.0, 30.0
+PLAIN_TAGS = (BLOCKS | {"html"}) - BOILERPLATE_NAMES - CONTENT_NAMES
+"""Tags that hold text of either kind, such as p or li, and so are no more than hints."""
+BOILERPLATE_WEIGHT, CONTENT_WEIGHT = -60.0, 30.0
+"""Weights of names that always start boilerplate, or content. Whole chains of weaker hints don't outweigh them."""
+PRIOR_PAGES = 20
+"""How many sightings the common names start with."""
 WEAK_LIMIT = 0.4
 """Largest weight of length and link share. Only names can outweigh a long chain of such hints."""
 MAX_TRAINING_PAGES = 500
@@ -177,8 +183,13 @@ def _log_add(a: float, b: float) -> float:
 
 
 def learn(pages: Iterable[tuple[str, str]]) -> PageModel:
-    """Fit the model on pages and their main texts; without pages, the prior alone remains."""
+    """Fit the model on pages and their main texts; without pages, the prior alone remains.
+
+    A name counts for what it changes: how often it starts content inside boilerplate, and boilerplate
+    inside content. Where an element is like its parent, the tie explains it.
+    """
     names, hints, ties = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}, Counter()
+    seen, turned = {True: Counter(), False: Counter()}, {True: Counter(), False: Counter()}  # by the parent's label
     for html, text in pages:
         nodes, lines = parse(html)
         wanted = Counter(text.split("\n"))
@@ -197,18 +208,26 @@ def learn(pages: Iterable[tuple[str, str]]) -> PageModel:
                 names[labels[i]].update(node.names)
                 hints[labels[i]].update(_hints(node))
                 if i:
+                    above = labels[node.parent]
+                    seen[above].update(node.names)
+                    if labels[i] != above:
+                        turned[above].update(node.names)
                     ties[not BOILERPLATE_NAMES.isdisjoint(node.names), labels[node.parent], labels[i]] += 1
 
     def log_odds(counts: dict[bool, Counter], name: str) -> float:
         of = [(counts[k][name] + 1) / (sum(counts[k].values()) + 10) for k in (True, False)]
         return math.log(of[0] / of[1])
 
-    weights = {n: NAME_PRIOR for n in BOILERPLATE_NAMES} | {n: CONTENT_PRIOR for n in CONTENT_NAMES}
-    for name in {*names[True], *names[False]}:
-        # Learned names refine the prior; plain tags such as p or li are no more than hints.
-        learned = log_odds(names, name)
-        limit = WEAK_LIMIT if name in BLOCKS else 4.0
-        weights[name] = weights.get(name, 0.0) + max(-limit, min(limit, learned))
+    def share(above: bool, name: str, common: frozenset[str]) -> float:
+        return (turned[above][name] + PRIOR_PAGES * (name in common)) / (seen[above][name] + PRIOR_PAGES)
+
+    weights = {}
+    for name in {*names[True], *names[False], *BOILERPLATE_NAMES, *CONTENT_NAMES}:
+        if name in PLAIN_TAGS:
+            weights[name] = max(-WEAK_LIMIT, min(WEAK_LIMIT, log_odds(names, name)))
+        else:
+            weights[name] = (CONTENT_WEIGHT * share(False, name, CONTENT_NAMES)
+                             + BOILERPLATE_WEIGHT * share(True, name, BOILERPLATE_NAMES))
     weak = {h: max(-WEAK_LIMIT, min(WEAK_LIMIT, log_odds(hints, h))) for h in {*hints[True], *hints[False]}}
 
     def tie(named: bool, prior: Ties) -> Ties:

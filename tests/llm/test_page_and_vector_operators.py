@@ -108,3 +108,26 @@ def test_vectors_without_an_id_take_no_part(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert {(r.query_id, r.vec_id) for r in vector_search.nearest(table, table).collect()} == {(1, 2), (2, 1)}
+
+
+def _story_page(i: int, story: str, other: str) -> tuple[str, str]:
+    """A page made up for the tests, without an article or main element, and its main text."""
+    lines = [f"Part {j} of story {i} tells what happened then." for j in range(1 + i % 4)]
+    text = "".join(f"<p>{line}</p>" for line in lines)
+    return (f"<body><div class={other}><p>Offer {i} ends soon, so call us today.</p></div><div class='{story}'>{text}"
+            f"<div class={other}>Offer {i}</div></div><footer>us</footer></body>"), "\n".join(lines)
+
+
+@pytest.mark.parametrize("story,other", [("entry-text", "teaserbox"), ("widget", "kicker")])
+def test_names_are_learned_from_labelled_pages(story, other):
+    """Unknown names get a meaning, and a name that usually means boilerplate can come to mean content."""
+    untrained = html_extract.learn([])
+    trained = html_extract.learn(_story_page(i, story, other) for i in range(200))
+    held_out = [_story_page(i, story, other) for i in range(1000, 1040)]
+    assert all(html_extract.extract(page, trained) == text for page, text in held_out)
+    assert not any(html_extract.extract(page, untrained) == text for page, text in held_out)
+
+
+@pytest.mark.parametrize("tag", ["<p data-x=it's>", "<p title=\"a > b\">", "<p title='\"'>", "<p \"odd\">", "<p a = \"x\" b=y/>", "<p a=>", "<p\nclass=x\n>", "<p a=\"it's\">"])
+def test_no_markup_stays_in_the_text(model, tag):
+    assert html_extract.extract(f"<article>{tag}First one.</p><p>It's <b>two</b>.</p></article>", model) == "First one.\nIt's two."
