@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.llm.bpe import default_tokenizer, piece_table, share_tokenizer
-from apportion.llm.tables import blocks, read, small_batches, text_bytes
-from apportion.llm.words import mix, row_slices, word_chunks
+from apportion.llm.tables import blocks, read, small_batches
+from apportion.llm.words import Words, mix, row_slices, word_chunks
 
 WINDOW = 1024
 END_ID = 0
@@ -29,11 +29,15 @@ SHARD_BYTES = 2 << 20
 """Text that one inverted index covers; at most twice as much, and one text."""
 PARTITION_SHARDS = 8
 """Shards that one task packs, one after another."""
-SAMPLE_BYTES = 64 << 20
-"""Text from which the telling words are chosen."""
+WORD_BITS = 43
+"""Leading bits of a word's hash that tell words apart; the other 21 number the texts of a chunk."""
+COUNTED_WORDS = 4 << 20
+"""Words of different texts that a task holds before it adds them up."""
+RANGE_SHARDS = 16
+"""Shards for each range of words whose counts one task adds up."""
 SHARD_FILL = 0.25
 """Part of a shard that the texts with a telling word fill at least."""
-SAMPLE_TEXTS = 200_000
+SAMPLE_BYTES, SAMPLE_TEXTS = 64 << 20, 200_000
 """Texts whose places tell where to cut the files into partitions, about."""
 PLACES = 3
 """Telling words a text is filed under, one below the other."""
@@ -46,6 +50,12 @@ RANKED = 8
 PIECES = "row long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each begin on, `size` of them, one range after another."""
+    upto = np.cumsum(size)
+    return np.repeat(begin - upto + size, size) + np.arange(size.sum())
+
+
 class Bm25:
     """Inverted index over the documents of a shard."""
 
@@ -57,7 +67,8 @@ class Bm25:
             docs.append(np.repeat(np.arange(len(part.counts)) + part.first_row, part.counts))
             counts.append(part.counts)
         terms, docs, lengths = map(np.concatenate, (hashes, docs, counts))
-        order = np.argsort(terms, kind="stable")
+        low = np.uint64((1 << n.bit_length()) - 1)
+        order = np.argsort((terms & ~low) | docs.view(np.uint64))  # by term, then by document
         terms, docs = terms[order], docs[order]
         new_term = np.append(True, terms[1:] != terms[:-1])[: len(terms)]
         first = np.flatnonzero(new_term | np.append(True, docs[1:] != docs[:-1])[: len(terms)])
@@ -74,7 +85,7 @@ class Bm25:
         useful = useful[np.lexsort((-self.weights[useful], self.docs[useful]))]
         self.own_terms, self.own = term[useful], np.searchsorted(self.docs[useful], np.arange(n + 1))
         self.n = n
-        by_doc = np.argsort(self.docs, kind="stable")
+        by_doc = np.argsort(self.docs.astype(np.min_scalar_type(n)), kind="stable")  # faster on short integers
         self.all_terms, self.all_weights = term[by_doc], self.weights[by_doc]
         self.of = np.searchsorted(self.docs[by_doc], np.arange(n + 1))
         self.wanted = np.zeros(len(self.begin), bool)
@@ -87,7 +98,7 @@ class Bm25:
         terms = self.own_terms[self.own[doc] : self.own[doc + 1]][:QUERY_TERMS]
         if not len(terms):
             return terms
-        at = np.concatenate([np.arange(a, b) for a, b in zip(self.begin[terms], self.end[terms])])
+        at = _ranges(self.begin[terms], self.end[terms] - self.begin[terms])
         scores = np.bincount(self.docs[at], self.weights[at], self.n) * unused
         found = np.flatnonzero(scores)
         found = found[np.argsort(-scores[found], kind="stable")]
@@ -96,8 +107,7 @@ class Bm25:
             own = self.all_terms[self.of[doc] : self.of[doc + 1]]
             self.wanted[own] = True
             size = self.of[head + 1] - self.of[head]
-            first = np.cumsum(size) - size
-            at = np.repeat(self.of[head] - first, size) + np.arange(size.sum())
+            first, at = np.cumsum(size) - size, _ranges(self.of[head], size)
             full = np.add.reduceat(self.all_weights[at] * self.wanted[self.all_terms[at]], first)
             self.wanted[own] = False
             found[: len(head)] = head[np.argsort(-full, kind="stable")]
@@ -132,33 +142,67 @@ def fill_windows(sizes: np.ndarray, index: Bm25, window: int) -> list[tuple[int,
             queue = index.neighbours(doc, unused)[::-1].tolist()
 
 
-def _spread_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words by their hashes, and in how many of the texts each one stands."""
+def _starts_of_runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
+def _words_of_texts(part: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's key and the text it stands in, once for each such text, by key."""
+    shift = np.uint64(64 - WORD_BITS)
+    filled = np.flatnonzero(part.counts)
+    row = np.repeat(np.arange(len(filled), dtype=np.uint64), part.counts[filled])
+    pairs = np.sort((part.hashes >> shift << shift) | row)
+    pairs = pairs[_starts_of_runs(pairs)]
+    return pairs >> shift, filled[pairs & ((np.uint64(1) << shift) - np.uint64(1))]
+
+
+def _spread_of_words(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[pa.RecordBatch]:
+    """In how many of the texts each word stands; a row holds the words of one range of keys."""
+    edges = [(i << WORD_BITS) // n_ranges for i in range(n_ranges + 1)]
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        words = np.sort(np.concatenate(held))
+        first = _starts_of_runs(words)
+        words, spread = words[first], np.diff(np.append(first, len(words)))
+        at = np.searchsorted(words, np.array(edges, np.uint64))
+        cut = [slice(i, j) for i, j in zip(at[:-1], at[1:])]
+        return pa.record_batch({"range": np.arange(n_ranges), "words": pa.array([words[c].tobytes() for c in cut], pa.binary()),
+                                "spread": pa.array([spread[c].astype("u4").tobytes() for c in cut], pa.binary())})
+
     for batch in batches:
-        for part in word_chunks(batch["text"], lower=True):
-            row = np.repeat(np.arange(len(part.counts)), part.counts)
-            order = np.argsort(part.hashes, kind="stable")
-            words, row = part.hashes[order], row[order]
-            first = np.append(True, (words[1:] != words[:-1]) | (row[1:] != row[:-1]))[: len(words)]
-            words, spread = np.unique(words[first], return_counts=True)
-            yield pa.record_batch({"word": words.view(np.int64), "spread": spread})
+        held += [_words_of_texts(part)[0] for part in word_chunks(batch["text"], lower=True)]
+        if sum(map(len, held)) >= COUNTED_WORDS:
+            yield counted()
+            held.clear()
+    if held:
+        yield counted()
 
 
-def telling_words(docs: DataFrame, total: int, n_shards: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words to file texts under, ascending, and each one's rank.
+def telling_words(docs: DataFrame, n: int, n_shards: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words to file `n` texts under, ascending, and each one's rank.
 
-    They are words of a sample that stand in enough texts to fill a good part of a shard; rarer ones would
+    They are the words that stand in enough of all texts to fill a good part of a shard; rarer ones would
     bring too few texts together. Ranks are drawn at random with rare words ahead, so the first word of
-    two texts is the same with a chance of their weighted overlap. Copies of a text count once.
+    two texts is the same with a chance of their weighted overlap.
     """
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), F.col(text)), F.lit(blocks(total, SAMPLE_BYTES))) == 0
-    found = (docs.where(chosen).select(F.col(text).alias("text")).distinct()
-             .mapInArrow(_spread_of_words, "word long, spread long")
-             .groupBy("word").agg(F.sum("spread").alias("spread")).where("spread > 1").toPandas())
+    n_ranges, least = blocks(n_shards, RANGE_SHARDS), max(2.0, n / n_shards * SHARD_FILL)
+
+    def telling(parts: pa.Table) -> pa.Table:
+        words = np.frombuffer(b"".join(parts["words"].to_pylist()), np.uint64)
+        spread = np.frombuffer(b"".join(parts["spread"].to_pylist()), "u4").astype(np.int64)
+        order = np.argsort(words)
+        words, spread = words[order], spread[order]
+        first = _starts_of_runs(words)
+        words, spread = words[first], np.add.reduceat(spread, first) if len(first) else spread
+        enough = spread >= least
+        return pa.table({"word": words[enough].view(np.int64), "spread": spread[enough]})
+
+    found = (docs.select(F.col(text).alias("text"))
+             .mapInArrow(lambda batches: _spread_of_words(batches, n_ranges), "range long, words binary, spread binary")
+             .groupBy("range").applyInArrow(telling, "word long, spread long").toPandas())
     words, spread = found["word"].to_numpy(np.int64).view(np.uint64), found["spread"].to_numpy(np.float64)
-    n = spread.max(initial=1)  # the most common word stands in nearly every text
-    enough = spread >= n / n_shards * SHARD_FILL
-    words, spread = words[enough], spread[enough]
     order = np.argsort(words)
     words, spread = words[order], spread[order]
     drawn = (mix(words) >> np.uint64(11)).astype(np.float64) + 0.5
@@ -178,10 +222,12 @@ def file_texts(texts: pa.Array, copy: np.ndarray, salt: np.ndarray, words: np.nd
     for part in word_chunks(texts, lower=True):
         if not len(words) or not len(part.hashes):
             continue
-        at = np.minimum(np.searchsorted(words, part.hashes), len(words) - 1)
-        told = np.flatnonzero(words[at] == part.hashes)
-        row = np.repeat(np.arange(len(part.counts)), part.counts)[told]
-        own = np.unique((row << 32) + rank[at[told]])
+        keys, row = _words_of_texts(part)
+        first = _starts_of_runs(keys)
+        at = np.minimum(np.searchsorted(words, keys[first]), len(words) - 1)
+        told = np.flatnonzero(words[at] == keys[first])
+        size = np.diff(np.append(first, len(keys)))[told]
+        own = np.sort((row[_ranges(first[told], size)] << 32) + np.repeat(rank[at[told]], size))
         begin = np.searchsorted(own, np.arange(len(part.counts) + 1) << 32)
         n, rows = np.diff(begin), np.arange(len(part.counts)) + part.first_row
         filed = np.flatnonzero(copy[rows] < n)
@@ -218,9 +264,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, key: s
     """
     small_batches(docs.sparkSession)
     shared = share_tokenizer(docs.sparkSession, tokenizer)
-    total, size = text_bytes(docs, text), SHARD_BYTES
+    length, size = F.octet_length(F.col(text)), SHARD_BYTES
+    total, n_filled, n_docs = docs.agg(F.sum(length), F.count_if(length > 0), F.count("*")).first()
     n_shards = blocks(total, size)
-    words, rank = telling_words(docs, total, n_shards, text) if n_shards > 1 else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    words, rank = telling_words(docs, n_filled, n_shards, text) if n_shards > 1 else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
     places = [f"place{i}" for i in range(PLACES)]
 
@@ -261,7 +308,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, key: s
     n_parts = blocks(n_shards, PARTITION_SHARDS)
     edges: list[tuple[int, ...]] = []
     if n_parts > 1:
-        thin = max(blocks(total, SAMPLE_BYTES), blocks(docs.count(), SAMPLE_TEXTS))
+        thin = max(blocks(total, SAMPLE_BYTES), blocks(n_docs, SAMPLE_TEXTS))
         sampled = rows.where(F.pmod(F.xxhash64(F.lit("edges"), "row", "text"), F.lit(thin)) == 0).select("text", "salt", F.lit(0).alias("copy"))
         seen = sorted(zip(*(c.to_pylist() for c in sampled.mapInArrow(place, ", ".join(f"{p} long" for p in [*places, "salt"])).toArrow().columns)))
         edges = [seen[len(seen) * i // n_parts] for i in range(1, n_parts)] if seen else []

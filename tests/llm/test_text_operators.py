@@ -248,6 +248,14 @@ def test_related_texts_meet_across_many_shards(spark, monkeypatch):
     assert pieces[pieces["doc_id"] >= 2000].groupby("sequence_id").size().max() < 40
 
 
+def test_telling_words_are_counted_over_all_texts(spark):
+    # More than 64 MB of text, in which each rare word stands in six texts and each own word in one.
+    words = F.lit("common " * 5000), F.lit("rare"), F.col("id") % 400, F.lit(" own"), F.col("id")
+    rows = spark.range(2400).select(F.concat(*[w.cast("string") for w in words]).alias("text"))
+    words, rank = packing.telling_words(rows, 2400, 1200)
+    assert len(words) == 401 and sorted(rank) == list(range(401))
+
+
 def test_mix_reaches_target_weights_and_repeats_itself(spark):
     rows = [(i, "x" * 9, "large" if i % 10 else "small") for i in range(20_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
