@@ -7,12 +7,13 @@ import tempfile
 from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from apportion.operators import feed
 from apportion.plans import quarters_sql, results_feed
 from apportion.sources.tables import CELL_REPORTS, TABLE_SCHEMAS, read_table
 from apportion.streaming.quarters import is_late, late_rows, quarter_results, start_quarter_streams
-from apportion.streaming.results import current_results, result_changes, start_results_stream
+from apportion.streaming.results import BUCKET_FILES, current_results, result_changes, start_results_stream
 from tests.compare import diff_rows, duckdb_rows
 from tests.conftest import data_root
 
@@ -63,6 +64,23 @@ def test_stream_with_restarts_matches_batch(spark):
     assert problem is None, problem
 
 
+def test_a_batch_adds_few_files_to_each_bucket(spark):
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    schema = TABLE_SCHEMAS["result_reports"]
+    made = {"report_id": F.col("id"), "Reported_At": F.lit(datetime(2019, 10, 5)), "Value": F.lit(1.0)}
+    rows = spark.range(2000).select(*[made.get(c.name, F.lit("a")).cast(c.dataType).alias(c.name) for c in schema])
+    rows.write.parquet(f"{run}/feed")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        start_results_stream(spark, f"{run}/feed", f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.value, r.n_reports) for r in current_results(spark, f"{run}/out").collect()] == [(2000.0, 2000)]
+    # All reports are of one group, so of one bucket.
+    assert 1 < len(spark.read.parquet(f"{run}/out/versions").inputFiles()) <= BUCKET_FILES
+
+
 def test_stream_reads_a_feed_stored_as_a_dataset_folder(spark):
     run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     data_dir = os.path.join(run, "tables")
