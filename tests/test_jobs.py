@@ -7,11 +7,12 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from apportion.operators.upsert import ReportsTable
 from apportion.plans import gross, incremental, results_feed
-from apportion.sources.sinks import write_bundle, write_table
+from apportion.sources.sinks import OPEN_FILES, write_bundle, write_partitioned, write_table
 from apportion.sources.tables import SchemaMismatch, read_table, table_path
 from tests.compare import diff_rows
 from tests.conftest import data_root
@@ -178,3 +179,19 @@ def test_tree_on_capped_targets(spark, period):
     plain = gross.allocate_tree(spark, data_dir, period)
     _same(tree.filter("province is not null").join(capped, "province", "anti").select(*tree.columns),
           plain.filter("province is not null").join(capped, "province", "anti").select(*tree.columns))
+
+
+def test_periods_are_written_side_by_side(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="periods-", dir="/tmp"), "t")
+    seen, write, before = [], DataFrameWriter.parquet, spark.conf.get(OPEN_FILES)
+
+    def parquet(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(OPEN_FILES)))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    rows = spark.range(1000).select("id", (F.col("id") % 2 + 1).cast("int").alias("period"))
+    write_partitioned(rows, path, "period", [1, 2])
+    # With fewer open files than periods, Spark would sort each task's rows first.
+    assert seen == [2] and spark.conf.get(OPEN_FILES) == before
+    _same(spark.read.parquet(path).select("id", "period"), rows)
