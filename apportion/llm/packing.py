@@ -1,19 +1,19 @@
 """Packing documents into fixed windows by lexical retrieval.
 
-Documents are filed under their telling words and the files are cut, in order, into shards of bounded
-size, each with a BM25 inverted index. Two texts are filed together about as often as their telling words
-agree, however many shards there are. A window starts with a seed document; the index returns its most
-similar unused neighbours, and these fill the window in turn. The one that reaches the end is cut there,
-and what is left of it seeds the next window. So windows hold related texts and only a shard's last one
-is padded.
+Documents are filed under their telling words and the files are dealt to partitions. These are cut, in
+order, into shards of bounded size, each with a BM25 inverted index. Two texts are filed together about as
+often as their telling words agree, however many shards there are. A window starts with a seed document;
+the index returns its most similar unused neighbours, and these fill the window in turn. The one that
+reaches the end is cut there, and what is left of it seeds the next window. So windows hold related texts
+and only a shard's last one is padded.
 """
 
 from __future__ import annotations
 
-from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ END_ID = 0
 SHARD_BYTES = 2 << 20
 """Text that one inverted index covers; at most twice as much, and one text."""
 PARTITION_SHARDS = 8
-"""Shards that one task packs, one after another."""
+"""Shards that one task packs, one after another, on average."""
 WORD_BITS = 43
 """Leading bits of a word's hash that tell words apart; the other 21 number the texts of a chunk."""
 COUNTED_WORDS = 4 << 20
@@ -37,8 +37,6 @@ RANGE_SHARDS = 16
 """Shards for each range of words whose counts one task adds up."""
 SHARD_FILL = 0.25
 """Part of a shard that the texts with a telling word fill at least."""
-SAMPLE_BYTES, SAMPLE_TEXTS = 64 << 20, 200_000
-"""Texts whose places tell where to cut the files into partitions, about."""
 PLACES = 3
 """Telling words a text is filed under, one below the other."""
 K1, B = 1.2, 0.75
@@ -180,12 +178,13 @@ def _spread_of_words(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterat
         yield counted()
 
 
-def telling_words(docs: DataFrame, n: int, n_shards: int, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the words to file `n` texts under, ascending, and each one's rank.
+def telling_words(docs: DataFrame, n: int, n_shards: int, text: str = "text") -> tuple[pd.Series, np.ndarray]:
+    """How many partitions the texts with a word can fill, by the word's key, and each word's rank.
 
-    They are the words that stand in enough of all texts to fill a good part of a shard; rarer ones would
+    The words are those to file `n` texts under, by ascending key. They stand in enough of all texts to fill a good part of a shard; rarer ones would
     bring too few texts together. Ranks are drawn at random with rare words ahead, so the first word of
-    two texts is the same with a chance of their weighted overlap.
+    two texts is the same with a chance of their weighted overlap. Words that can fill more than one partition
+    come last.
     """
     n_ranges, least = blocks(n_shards, RANGE_SHARDS), max(2.0, n / n_shards * SHARD_FILL)
 
@@ -207,18 +206,23 @@ def telling_words(docs: DataFrame, n: int, n_shards: int, text: str = "text") ->
     words, spread = words[order], spread[order]
     drawn = (mix(words) >> np.uint64(11)).astype(np.float64) + 0.5
     waits = -np.log(drawn / (1 << 53)) / (np.log(n / spread) ** 2 + 1e-9)
+    fills = np.ceil(spread * n_shards / (max(n, 1) * PARTITION_SHARDS)).astype(np.uint64)
     rank = np.empty(len(words), np.int64)
-    rank[np.argsort(waits)] = np.arange(len(words))
-    return words, rank
+    rank[np.lexsort((waits, fills > 1))] = np.arange(len(words))
+    return pd.Series(fills, words), rank
 
 
-def file_texts(texts: pa.Array, copy: np.ndarray, salt: np.ndarray, words: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Where each text is filed: PLACES numbers that are compared one after another.
+def file_texts(texts: pa.Array, copy: np.ndarray, salt: np.ndarray, words: np.ndarray, rank: np.ndarray,
+               fills: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text is filed: PLACES numbers that are compared one after another, and its part of the first file.
 
     Copy 0 of a text goes under its telling words of lowest rank, copy 1 starts at the next one, and so on.
-    A text without telling words, or with more copies than those, goes to a random place.
+    A text without telling words, or with more copies than those, goes to a random place. The file of a word
+    that can fill several partitions has as many parts, which `fills` gives by the word's rank; a text's part
+    is drawn at random.
     """
     places = np.stack([mix(salt.view(np.uint64) + np.uint64(i)) for i in range(PLACES)], 1).view(np.int64)
+    drawn, part_of_file = places[:, 0].view(np.uint64).copy(), np.zeros(len(texts), np.uint64)
     for part in word_chunks(texts, lower=True):
         if not len(words) or not len(part.hashes):
             continue
@@ -233,8 +237,11 @@ def file_texts(texts: pa.Array, copy: np.ndarray, salt: np.ndarray, words: np.nd
         filed = np.flatnonzero(copy[rows] < n)
         for i in range(PLACES):
             nth = begin[filed] + (copy[rows[filed]] + i) % n[filed]
-            places[rows[filed], i] = mix((own[nth] & 0xFFFFFFFF).astype(np.uint64) + np.uint64(1)).view(np.int64)
-    return places
+            word = own[nth] & 0xFFFFFFFF
+            places[rows[filed], i] = mix(word.astype(np.uint64) + np.uint64(1)).view(np.int64)
+            if i == 0:
+                part_of_file[rows[filed]] = drawn[rows[filed]] % fills[word]
+    return places, part_of_file
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -265,23 +272,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, key: s
     small_batches(docs.sparkSession)
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     length, size = F.octet_length(F.col(text)), SHARD_BYTES
-    total, n_filled, n_docs = docs.agg(F.sum(length), F.count_if(length > 0), F.count("*")).first()
+    total, n_filled = docs.agg(F.sum(length), F.count_if(length > 0)).first()
     n_shards = blocks(total, size)
-    words, rank = telling_words(docs, n_filled, n_shards, text) if n_shards > 1 else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    n_parts = blocks(n_shards, PARTITION_SHARDS)
+    telling, rank = telling_words(docs, n_filled, n_shards, text) if n_shards > 1 else (pd.Series(dtype=np.uint64), np.zeros(0, np.int64))
+    words, fills = telling.index.to_numpy(np.uint64), telling.to_numpy()[np.argsort(rank)]
 
     places = [f"place{i}" for i in range(PLACES)]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = file_texts(batch["text"], batch["copy"].to_numpy(), batch["salt"].to_numpy(), words, rank)
-            yield pa.record_batch({p: found[:, i] for i, p in enumerate(places)} | {"salt": batch["salt"]})
-
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            placed = next(place(iter([batch])))
-            part = [bisect(edges, at) for at in zip(*(c.to_pylist() for c in placed.columns))]
-            yield pa.record_batch({"row": batch["row"], "text": batch["text"], "part": pa.array(part, pa.int32())}
-                                  | dict(zip(placed.schema.names, placed.columns)))
+            found, part_of_file = file_texts(batch["text"], batch["copy"].to_numpy(), batch["salt"].to_numpy(), words, rank, fills)
+            part = ((found[:, 0].view(np.uint64) + part_of_file) % np.uint64(n_parts)).astype(np.int32)  # side by side
+            yield pa.record_batch({"row": batch["row"], "text": batch["text"], "part": part}
+                                  | {p: found[:, i] for i, p in enumerate(places)} | {"salt": batch["salt"]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = None
@@ -304,14 +308,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, key: s
     repeated = docs.groupBy(F.xxhash64(F.col(text)).alias("same")).agg(F.count("*").alias("n")).where("n > 1")
     copy = F.coalesce(F.pmod("salt", "n"), F.lit(0)).alias("copy")
     texts = rows.join(repeated, "same", "left").select("row", "text", "salt", copy)
-    # Partitions are cut by the places of a sample, since a range partitioning by Spark would file every text twice.
-    n_parts = blocks(n_shards, PARTITION_SHARDS)
-    edges: list[tuple[int, ...]] = []
-    if n_parts > 1:
-        thin = max(blocks(total, SAMPLE_BYTES), blocks(n_docs, SAMPLE_TEXTS))
-        sampled = rows.where(F.pmod(F.xxhash64(F.lit("edges"), "row", "text"), F.lit(thin)) == 0).select("text", "salt", F.lit(0).alias("copy"))
-        seen = sorted(zip(*(c.to_pylist() for c in sampled.mapInArrow(place, ", ".join(f"{p} long" for p in [*places, "salt"])).toArrow().columns)))
-        edges = [seen[len(seen) * i // n_parts] for i in range(1, n_parts)] if seen else []
     order = ["part", *places, "salt"]
     filed = texts.mapInArrow(file, "row long, text string, part int, " + ", ".join(f"{p} long" for p in order[1:]))
     dealt = filed.repartitionById(n_parts, F.col("part")).sortWithinPartitions(*order)

@@ -256,6 +256,18 @@ def test_telling_words_are_counted_over_all_texts(spark):
     assert len(words) == 401 and sorted(rank) == list(range(401))
 
 
+def test_files_are_dealt_by_counts_over_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_BYTES", 2000)
+    # A topic's 40 texts fit in a partition; those with nothing else in common can fill five.
+    rows = [(i, f"common topic{i % 50} own{i}") for i in range(2000)] + [(i, f"common own{i}") for i in range(2000, 4017)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), default_tokenizer())
+    pieces = pieces.select("doc_id", F.shiftright("sequence_id", 32).alias("part")).distinct().toPandas()
+    assert len(pieces) == 4017
+    topics, others = pieces[pieces["doc_id"] < 2000], pieces[pieces["doc_id"] >= 2000]
+    assert topics.groupby(topics["doc_id"] % 50)["part"].nunique().max() == 1
+    assert others.groupby("part").size().between(300, 500).all()
+
+
 def test_mix_reaches_target_weights_and_repeats_itself(spark):
     rows = [(i, "x" * 9, "large" if i % 10 else "small") for i in range(20_000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
