input_validation: count each column and whole rows apart

Symptom: input_validation spills to disk on large feeds.
Evidence: One aggregate per table copied every row for each distinct count, and a task held all columns' values and whole rows together, 352 MB at most in a task that read 16 MB.
Fix: Each column is grouped by value on its own, whole rows are grouped apart, and columns of one type share a shuffle; all counts stay exact.
Effect: at 1 GB of input CPU 971 -> 581 s, shuffle 4.17 -> 4.02 GB, spill 3.59 -> 0.00 GB, read 1.06 -> 2.16 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 919 -> 638 MB; at 6 GB of input CPU 6844 -> 2690 s, shuffle 25.65 -> 24.87 GB, spill 22.14 -> 1.06 GB, read 6.33 -> 12.94 GB, longest task 81 -> 30 s, peak JVM execution memory of a task 1778 -> 772 MB; with hot keys, at 1 GB of input CPU 1406 -> 628 s, shuffle 4.10 -> 3.96 GB, spill 3.53 -> 0.00 GB, read 1.05 -> 2.15 GB, longest task 84 -> 13 s, peak JVM execution memory of a task 919 -> 638 MB.

@@ -191,54 +191,54 @@ def key_sets_equal(coverage: DataFrame, field: str = "district") -> DataFrame:
     )
 
 
+def _row_counts(table: DataFrame) -> DataFrame:
+    """Rows of a table, and those beyond the first of each group of equal ones."""
+    groups = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_repeated"),
+    )
+
+
+def _value_counts(values: DataFrame, signed: bool) -> DataFrame:
+    """Nulls, distinct values and negatives per ``column_id``; ``signed`` tells whether values can be negative."""
+    groups = values.groupBy("column_id", "value").agg(F.count(F.lit(1)).alias("n"))
+    negative = F.when(F.col("value") < 0, F.col("n")).otherwise(0) if signed else F.lit(None)
+    return groups.groupBy("column_id").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.sum(negative.cast("bigint")).alias("n_negative"),
+    )
+
+
 def input_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per (table, column): rows, nulls, exact repeated rows, distinct values, negatives.
 
-    One aggregate pass per table computes every column's counts; distinct
-    counts are exact (each adds one expanded copy of the rows to the
-    shuffle).
+    Every column is read and grouped by value on its own, and whole rows are
+    grouped apart from them, so a task that reads a table holds the values of
+    one column or the rows, never all of them together. Columns of one type
+    share a shuffle. All counts are exact.
     """
-    outs = []
+    columns, values = [], {}
     for name, df in tables.items():
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("_rows"), F.countDistinct(F.struct(*cols)).alias("_distinct_rows")]
-        for i, c in enumerate(cols):
-            aggs.append(count_where(F.col(c).isNull()).alias(f"_null_{i}"))
-            aggs.append(F.countDistinct(F.col(c)).alias(f"_nd_{i}"))
-            if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-                aggs.append(count_where(F.col(c) < 0).alias(f"_neg_{i}"))
-            else:
-                aggs.append(F.lit(None).cast("bigint").alias(f"_neg_{i}"))
-        stats = df.agg(*aggs)
-        rows = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column"),
-                        F.col(f"_null_{i}").cast("bigint").alias("n_null"),
-                        F.col(f"_nd_{i}").cast("bigint").alias("n_distinct"),
-                        F.col(f"_neg_{i}").cast("bigint").alias("n_negative"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        )
-        long = stats.select("_rows", "_distinct_rows", rows.alias("_c"))
-        outs.append(
-            long.select(
-                F.lit(name).alias("table"),
-                F.col("_c.column").alias("column"),
-                F.col("_rows").cast("bigint").alias("n_rows"),
-                F.col("_c.n_null").alias("n_null"),
-                (F.col("_rows") - F.col("_distinct_rows")).cast("bigint").alias("n_repeated"),
-                F.col("_c.n_distinct").alias("n_distinct"),
-                F.col("_c.n_negative").alias("n_negative"),
-            )
-        )
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+        for field in df.schema:
+            signed = isinstance(field.dataType, (DoubleType, FloatType))
+            one = df.select(F.lit(len(columns)).alias("column_id"), F.col(field.name).alias("value"))
+            values.setdefault((field.dataType, signed), []).append(one)
+            columns.append((len(columns), name, field.name, 0 if signed else None))
+    per_column = union_all([_value_counts(union_all(frames), signed) for (_, signed), frames in values.items()])
+    per_table = union_all([_row_counts(df).withColumn("table", F.lit(name)) for name, df in tables.items()])
+    # Columns of a table without rows have no values to count, but are listed all the same.
+    listed = per_table.sparkSession.createDataFrame(columns, "column_id int, table string, column string, none_negative bigint")
+    return listed.join(per_column, "column_id", "left").join(per_table, "table").select(
+        "table",
+        "column",
+        "n_rows",
+        F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"),
+        "n_repeated",
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        F.coalesce("n_negative", "none_negative").alias("n_negative"),
+    )
 
 
 def dropped_units(

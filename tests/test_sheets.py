@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from apportion.operators import audit
 from apportion.plans import sheets
 from apportion.sources.tables import TABLE_SCHEMAS
 
@@ -74,3 +75,23 @@ EXPECTED = {
 def test_hand_worked_rows(spark, data_dir, job):
     got = [tuple(r) for r in job(spark, data_dir).collect()]
     assert sorted(got, key=repr) == sorted(EXPECTED[job], key=repr)
+
+
+def test_validation_counts_odd_values_and_empty_tables(spark):
+    # Made up for the test: repeated rows, missing values, both zeros, values that are no number, no rows at all.
+    nan = float("nan")
+    rows = [("a", 0.0), ("a", -0.0), ("a", nan), ("a", nan), (None, -1.0), (None, -1.0), (None, -2.0), (None, None), (None, None)]
+    tables = {
+        "odd": spark.createDataFrame(rows, "name string, amount double"),
+        "empty": spark.createDataFrame([], "name string, amount double, id bigint"),
+    }
+    assert sorted(tuple(r) for r in audit.input_validation(tables).collect()) == [
+        ("empty", "amount", 0, 0, 0, 0, 0), ("empty", "id", 0, 0, 0, 0, None), ("empty", "name", 0, 0, 0, 0, None),
+        ("odd", "amount", 9, 2, 4, 4, 3), ("odd", "name", 9, 5, 4, 1, None),
+    ]
+
+
+def test_validation_does_not_group_all_columns_at_once(spark, data_dir):
+    """Distinct counts of several columns in one aggregate would copy each row for every column and hold them all."""
+    plan = sheets.input_validation(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
