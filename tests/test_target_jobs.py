@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 from datetime import date, datetime, timezone
 from math import floor
@@ -143,3 +144,29 @@ def test_audit_holds_both_periods(spark):
     units = next(r.total for r in gross.reconcile_splits(spark, folder).collect() if r.stage == "units")
     assert {r.item for r in rows if r.audit == "split"} == {"units", "moh_ip", "moh_phases", "agesex", "tree"}
     assert all(r.expected == units or r.expected == pytest.approx(units) for r in rows if r.audit == "split")
+
+
+def test_site_targets_add_up_the_sites_reports_once(spark, tmp_path, monkeypatch):
+    at = lambda day: datetime(2020, 1, day, tzinfo=timezone.utc)
+    tables = {
+        "province_targets": [("P", 200.0, 100.0)],
+        "need_cells": [("P", "A", "50+", "F", 70.0), ("P", "Zero", "50+", "F", 30.0)],
+        "prior_targets": [("P", "A", 1.0), ("P", "Zero", 1.0)],
+        "label_aliases": [],
+        "result_reports": [
+            (1, "A", "s1", "x", 10.0, at(1), None), (2, "A", "s1", "y", None, at(1), None), (3, "A", "s2", "x", 5.0, at(1), None),
+            (3, "A", "s2", "x", 30.0, at(2), None), (3, "A", "s2", "x", 30.0, at(2), None), (4, "Zero", "s3", "x", None, at(1), None),
+            (5, "no unit", "s4", "x", 8.0, at(1), None), (6, None, "s5", "x", 8.0, at(1), None),
+        ],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    written, write = [], target_jobs.write_partitioned
+    monkeypatch.setattr(target_jobs, "write_partitioned", lambda df, *where: written.append(df) or write(df, *where))
+    # Both districts lack 30 people, so each takes half of its province's target.
+    assert sorted(tuple(r) for r in target_jobs.site_targets_job(spark, str(tmp_path), f"{tmp_path}/out").collect()) == [
+        (1, "A", "s1", 10.0, 0.25, 50.0, 12.5), (1, "A", "s2", 30.0, 0.75, 50.0, 37.5), (1, "Zero", "s3", 0.0, None, 50.0, None),
+        (2, "A", "s1", 10.0, 0.25, 100.0, 25.0), (2, "A", "s2", 30.0, 0.75, 100.0, 75.0), (2, "Zero", "s3", 0.0, None, 100.0, None),
+    ]
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[district#\d+, site#\d+\]", plan)) == 1
