@@ -226,10 +226,10 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
     Tables (each partitioned by ``period``; rerunning a period replaces
     that period's partitions whole): ``district_targets``, ``partner``,
     ``phase``, ``agesex``, ``tree``, ``growth`` and the audit
-    ``parent_totals``. District targets are written period by period and
-    read back (period 2 chains on period 1's written targets, which cuts
-    the lineage between the periods); each split table is then written
-    once for all periods.
+    ``parent_totals``. District targets of all periods are written at once,
+    so both periods share the shuffles of their need and results, and are
+    read back; each split table is then written once for all periods.
+    Without period 1, period 2 chains on the targets written for it earlier.
     """
     x = PlanningInputs(spark, data_dir)
     out = out_dir.rstrip("/")
@@ -241,16 +241,14 @@ def run_gross_model(spark: SparkSession, data_dir: str, out_dir: str, periods: S
     def written(period: int) -> DataFrame:
         return spark.read.parquet(paths["district_targets"]).filter(F.col("period") == period).drop("period")
 
-    targets: dict[int, DataFrame] = {}
-    for period in sorted(periods):
-        if period == 1:
-            t = x.unit_targets(1)
-        else:
-            previous = targets[1] if 1 in targets else written(1)
-            units2 = allocate.hold_saturated(x.unit_need, x.phase_results, allocate.as_previous(previous))
-            t = allocate.allocate_by_gap(units2, x.parents, f"target{period}")
-        write_partitioned(t.withColumn("period", F.lit(period)), paths["district_targets"], "period", [period])
-        targets[period] = written(period)
+    if 1 in periods:
+        units = {period: x.unit_targets(period) for period in sorted(periods)}
+    else:
+        units2 = allocate.hold_saturated(x.unit_need, x.phase_results, allocate.as_previous(written(1)))
+        units = {period: allocate.allocate_by_gap(units2, x.parents, f"target{period}") for period in periods}
+    district_targets = audit.union_all([t.withColumn("period", F.lit(period)) for period, t in units.items()])
+    write_partitioned(district_targets, paths["district_targets"], "period", units)
+    targets = {period: written(period) for period in units}
 
     tables: dict[str, list[DataFrame]] = {n: [] for n in paths if n != "district_targets"}
     for period, t in targets.items():

@@ -60,6 +60,19 @@ def test_gross_rerun_replaces_each_period(spark, gross_run):
     assert before == after
 
 
+def test_gross_periods_share_one_query(spark, gross_run, monkeypatch):
+    """Both periods' district targets are one write, in which their need is shuffled once; period 2 alone gives the same rows."""
+    data_dir, _, _ = gross_run
+    out, calls = tempfile.mkdtemp(prefix="gross-", dir="/tmp"), []
+    monkeypatch.setattr(gross, "write_partitioned", lambda df, path, *by: calls.append(os.path.basename(path)) or write_partitioned(df, path, *by))
+    paths = gross.run_gross_model(spark, data_dir, out)
+    assert sorted(calls) == sorted(paths)
+    rows = lambda: [tuple(r) for r in _period(spark, paths["district_targets"], 2).collect()]
+    before = rows()
+    gross.run_gross_model(spark, data_dir, out, periods=(2,))
+    assert before and diff_rows(before, rows()) is None
+
+
 def test_incremental_job_writes_table_and_totals(spark):
     data_dir = os.path.join(data_root(), "odd")
     out = tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
